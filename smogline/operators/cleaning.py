@@ -24,15 +24,18 @@ def is_pollutant(variables: Sequence[str] = POLLUTANTS):
     return F.col("variable").isin(list(variables))
 
 
+def is_valid(variables: Sequence[str] = POLLUTANTS):
+    """A pollutant row whose value is present, not NaN and at least zero."""
+    value = F.col("value")
+    return is_pollutant(variables) & value.isNotNull() & ~F.isnan(value) & (value >= 0)
+
+
 def valid_readings(raw: DataFrame, variables: Sequence[str] = POLLUTANTS) -> DataFrame:
     """Pollutant rows whose value is present, not NaN and at least zero.
 
     Nothing is deduplicated: repeated rows and refetched copies all stay.
     """
-    value = F.col("value")
-    return raw.where(is_pollutant(variables) & value.isNotNull() & ~F.isnan(value) & (value >= 0)).select(
-        *READING_COLUMNS
-    )
+    return raw.where(is_valid(variables)).select(*READING_COLUMNS)
 
 
 def _fence_columns(k: float) -> list:
