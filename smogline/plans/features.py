@@ -134,3 +134,47 @@ def preview_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview(features_from_raw(read_raw_readings(spark, data_dir)))
 
 
+
+
+# Reference SQL (DuckDB) of the cleaned wide table and the feature table.
+WIDE_READINGS_SQL = """
+WITH valid AS (
+  SELECT ts, station, variable, value FROM raw_readings
+  WHERE variable IN ('PM10','PM2.5','CO','OZONO','NO','NO2','SO2')
+    AND value IS NOT NULL AND NOT isnan(value) AND value >= 0
+), q AS (
+  SELECT variable, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM valid GROUP BY variable
+), cleaned AS (
+  SELECT v.* FROM valid v JOIN q USING (variable)
+  WHERE v.value >= q.q1 - 3 * (q.q3 - q.q1) AND v.value <= q.q3 + 3 * (q.q3 - q.q1)
+)
+SELECT ts, station,
+  avg(CASE WHEN variable = 'PM10' THEN value END) AS pm10,
+  avg(CASE WHEN variable = 'PM2.5' THEN value END) AS pm25,
+  avg(CASE WHEN variable = 'CO' THEN value END) AS co,
+  avg(CASE WHEN variable = 'OZONO' THEN value END) AS o3,
+  avg(CASE WHEN variable = 'NO' THEN value END) AS no,
+  avg(CASE WHEN variable = 'NO2' THEN value END) AS no2,
+  avg(CASE WHEN variable = 'SO2' THEN value END) AS so2
+FROM cleaned GROUP BY ts, station
+"""
+
+_Z = ",\n  ".join(
+    f"CASE WHEN s.{c}_sd = 0 THEN 0.0 ELSE (coalesce(w.{c}, 0) - s.{c}_mean) / s.{c}_sd END AS {c}_z"
+    for c in POLLUTANT_COLUMNS
+)
+_STATS = ",\n    ".join(
+    f"avg(coalesce({c}, 0)) AS {c}_mean, stddev_pop(coalesce({c}, 0)) AS {c}_sd" for c in POLLUTANT_COLUMNS
+)
+
+BUILD_FEATURES_SQL = f"""
+WITH w AS ({WIDE_READINGS_SQL}), s AS (SELECT
+    {_STATS}
+  FROM w)
+SELECT w.ts, w.station,
+  {_Z},
+  CAST(hour(w.ts) AS INTEGER) AS hour, CAST(month(w.ts) AS INTEGER) AS month,
+  sin(2 * pi() * hour(w.ts) / 24) AS hour_sin, cos(2 * pi() * hour(w.ts) / 24) AS hour_cos,
+  sin(2 * pi() * month(w.ts) / 12) AS month_sin, cos(2 * pi() * month(w.ts) / 12) AS month_cos
+FROM w, s
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from smogline.operators import index_reports
-from smogline.plans.index import air_quality_index
+from smogline.plans.index import AIR_QUALITY_INDEX_SQL, air_quality_index
 
 
 def daily_worst_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +36,30 @@ def monthly_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_aqi_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate index percentiles per station."""
     return index_reports.station_aqi_percentiles(air_quality_index(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of the index reports, over the index's own SQL.
+_INDEX = f"({AIR_QUALITY_INDEX_SQL})"
+
+DAILY_WORST_CATEGORY_SQL = f"""
+SELECT station, CAST(ts AS DATE) AS day, max(aqi) AS max_aqi, max(category) AS worst_category,
+  count(*) AS hours, count(*) FILTER (WHERE category >= 2) AS unhealthy_hours
+FROM {_INDEX} GROUP BY station, CAST(ts AS DATE)
+"""
+
+TOP_POLLUTED_HOURS_SQL = f"""
+SELECT station, CAST(rank AS INTEGER) AS rank, ts, aqi, category FROM (
+  SELECT station, ts, aqi, category, row_number() OVER (PARTITION BY station ORDER BY aqi DESC, ts ASC) AS rank
+  FROM {_INDEX} WHERE aqi IS NOT NULL
+) WHERE rank <= 10
+"""
+
+MONTHLY_CATEGORY_SHARES_SQL = f"""
+WITH c AS (
+  SELECT station, CAST(date_trunc('month', ts) AS DATE) AS month, category, count(*) AS hours
+  FROM {_INDEX} GROUP BY ALL
+)
+SELECT station, month, category, hours, hours / sum(hours) OVER (PARTITION BY station, month) AS share FROM c
+"""
+
+CATEGORY_COUNTS_SQL = f"SELECT category, count(*) AS n FROM {_INDEX} GROUP BY category"
