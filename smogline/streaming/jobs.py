@@ -5,6 +5,8 @@ micro-batch in ``foreachBatch`` by merging it into a stored table. Merges
 are either maxima (idempotent by nature) or per-batch partial aggregates
 keyed by the batch id (a replayed batch replaces its own partials), so the
 final tables do not depend on batch boundaries, arrival order or restarts.
+Each job also accepts any stream of raw readings in place of the table's
+file, with the same output folder resuming where an earlier run stopped.
 Lateness is judged per row from its own fetch delay, never from what else
 has arrived, which keeps the result independent of arrival order.
 """
@@ -67,7 +69,9 @@ def _dedupe_batches(df: DataFrame, keys) -> DataFrame:
     return df.dropDuplicates([*keys, "batch"])
 
 
-def streaming_daily_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def streaming_daily_means(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stream: DataFrame | None = None
+) -> DataFrame:
     """Daily mean, count, min and max per station and pollutant, from a stream."""
     out_dir = out_dir or work_dir(spark, "streaming_daily_means")
     table = DayTable(spark, posixpath.join(out_dir, "daily_partials"), DAILY_PARTIALS)
@@ -76,7 +80,8 @@ def streaming_daily_means(spark: SparkSession, data_dir: str, out_dir: str | Non
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.merge(daily_partials(batch, batch_id), lambda df: _dedupe_batches(df, keys))
 
-    run_stream(raw_stream(spark, data_dir), handle, posixpath.join(out_dir, "checkpoint"))
+    source = stream if stream is not None else raw_stream(spark, data_dir)
+    run_stream(source, handle, posixpath.join(out_dir, "checkpoint"))
     return table.read().groupBy(*keys).agg(
         (F.sum("total") / F.sum("n")).alias("mean"),
         F.sum("n").cast("long").alias("n"),
@@ -98,7 +103,9 @@ def latest_values(rows: DataFrame) -> DataFrame:
     )
 
 
-def streaming_latest_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def streaming_latest_values(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stream: DataFrame | None = None
+) -> DataFrame:
     """Latest valid value of every station and pollutant, maintained from a stream.
 
     The table holds one row per (station, pollutant), bounded by the registry
@@ -111,7 +118,8 @@ def streaming_latest_values(spark: SparkSession, data_dir: str, out_dir: str | N
         new = batch.where(is_valid()).select("station", "variable", F.col("ts").alias("latest_ts"), "value", "fetched_at")
         table.write(latest_values(table.read().unionByName(new)), batch_id)
 
-    run_stream(raw_stream(spark, data_dir), handle, posixpath.join(out_dir, "checkpoint"))
+    source = stream if stream is not None else raw_stream(spark, data_dir)
+    run_stream(source, handle, posixpath.join(out_dir, "checkpoint"))
     return table.read()
 
 
@@ -138,7 +146,9 @@ def session_table(hours: DataFrame, gap_hours: int = 6) -> DataFrame:
     ).drop("session")
 
 
-def streaming_activity_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def streaming_activity_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stream: DataFrame | None = None
+) -> DataFrame:
     """Activity sessions per station from a stream, split by gaps of more than six hours."""
     out_dir = out_dir or work_dir(spark, "streaming_activity_sessions")
     table = DayTable(spark, posixpath.join(out_dir, "station_hours"), HOURS_SCHEMA)
@@ -151,7 +161,8 @@ def streaming_activity_sessions(spark: SparkSession, data_dir: str, out_dir: str
         )
         table.merge(partial, lambda df: _dedupe_batches(df, ("station", "ts")))
 
-    run_stream(raw_stream(spark, data_dir), handle, posixpath.join(out_dir, "checkpoint"))
+    source = stream if stream is not None else raw_stream(spark, data_dir)
+    run_stream(source, handle, posixpath.join(out_dir, "checkpoint"))
     hours = table.read().groupBy("station", "ts").agg(F.sum("rows").alias("rows"))
     return session_table(hours)
 
@@ -165,7 +176,9 @@ def _current_merge(df: DataFrame) -> DataFrame:
     return latest_fetch(df).withColumn("day", F.to_date("ts"))
 
 
-def streaming_readings_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def streaming_readings_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stream: DataFrame | None = None
+) -> DataFrame:
     """Merge a stream of raw readings, batch by batch, into the one-value-per-key table."""
     out_dir = out_dir or work_dir(spark, "streaming_readings_merge")
     table = DayTable(spark, posixpath.join(out_dir, "current"), CURRENT_SCHEMA)
@@ -174,7 +187,8 @@ def streaming_readings_merge(spark: SparkSession, data_dir: str, out_dir: str |
         rows = batch.select("ts", "station", "variable", nan_as_null("value").alias("value"), "fetched_at")
         table.merge(_current_merge(rows), _current_merge)
 
-    run_stream(raw_stream(spark, data_dir), handle, posixpath.join(out_dir, "checkpoint"))
+    source = stream if stream is not None else raw_stream(spark, data_dir)
+    run_stream(source, handle, posixpath.join(out_dir, "checkpoint"))
     return table.read().drop("day")
 
 
@@ -206,7 +220,9 @@ def _shift_days(days, delta):
     return {d + datetime.timedelta(days=delta) for d in days}
 
 
-def streaming_hourly_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def streaming_hourly_index(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stream: DataFrame | None = None
+) -> DataFrame:
     """Hourly index with clock-time periods kept current from a stream; too-late rows ignored.
 
     Each batch merges its station-hour partials, then recomputes the index of
@@ -229,5 +245,6 @@ def streaming_hourly_index(spark: SparkSession, data_dir: str, out_dir: str | No
         fresh = index_from_sub_indices(subs, on_null=None).withColumn("day", F.to_date("ts"))
         index.replace(fresh.where(F.col("day").isin(list(affected))))
 
-    run_stream(raw_stream(spark, data_dir), handle, posixpath.join(out_dir, "checkpoint"))
+    source = stream if stream is not None else raw_stream(spark, data_dir)
+    run_stream(source, handle, posixpath.join(out_dir, "checkpoint"))
     return index.read().drop("day")
