@@ -38,6 +38,11 @@ def valid_readings(raw: DataFrame, variables: Sequence[str] = POLLUTANTS) -> Dat
     return raw.where(is_valid(variables)).select(*READING_COLUMNS)
 
 
+def select_series(readings: DataFrame, station: str, variable: str) -> DataFrame:
+    """One station's readings of one variable, by exact equality on both."""
+    return readings.where((F.col("station") == F.lit(station)) & (F.col("variable") == F.lit(variable)))
+
+
 def _fence_columns(k: float) -> list:
     iqr = F.col("q3") - F.col("q1")
     return [

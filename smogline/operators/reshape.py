@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import functools
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,3 +33,8 @@ def to_wide(
 def network_means(readings: DataFrame) -> DataFrame:
     """Mean of each pollutant over all stations and copies, per hour."""
     return to_wide(readings, keys=("ts",))
+
+
+def append_batches(frames: Iterable[DataFrame]) -> DataFrame:
+    """Union of batches by column name, keeping every row, duplicates included."""
+    return functools.reduce(lambda a, b: a.unionByName(b), frames)

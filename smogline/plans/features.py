@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from smogline.functions.calendar import calendar_columns
 from smogline.functions.text import round_half
+from smogline.functions.time import format_time
 from smogline.operators.cleaning import drop_outliers, iqr_fences, valid_readings
 from smogline.operators.reshape import to_wide
 from smogline.plans.index import index_from_raw
@@ -71,11 +72,19 @@ def features_from_raw(raw: DataFrame) -> DataFrame:
     return standardize(wide, scaler_stats(wide))
 
 
+def attach_labels(features: DataFrame, index: DataFrame) -> DataFrame:
+    """Inner join of features and index on (ts, station).
+
+    Both sides are aggregates keyed on (ts, station), so the join is
+    one-to-one and Spark co-partitions both sides on those keys.
+    """
+    return features.join(index.select("ts", "station", "aqi", "category"), ["ts", "station"], "inner")
+
+
 def labelled_from_raw(raw: DataFrame, features: DataFrame | None = None) -> DataFrame:
     """Features joined one-to-one with the index of unfiltered readings."""
     features = features_from_raw(raw) if features is None else features
-    index = index_from_raw(raw)
-    return features.join(index, ["ts", "station"], "inner")
+    return attach_labels(features, index_from_raw(raw))
 
 
 def wide_readings_query(spark: SparkSession, data_dir: str, filtered: bool = True) -> DataFrame:
@@ -111,7 +120,7 @@ def build_labelled(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out_dir = out_dir or work_dir(spark, "build_labelled")
     raw = read_raw_readings(spark, data_dir)
     features = build_features(spark, data_dir, posixpath.join(out_dir, "features"))
-    labelled = features.join(index_from_raw(raw), ["ts", "station"], "inner")
+    labelled = attach_labels(features, index_from_raw(raw))
     return materialize(labelled, posixpath.join(out_dir, "labelled"))
 
 
@@ -123,7 +132,7 @@ def preview(features: DataFrame, n: int = 10) -> DataFrame:
     """
     top = features.orderBy("ts", "station").limit(n)
     return top.select(
-        F.date_format("ts", "yyyy-MM-dd HH:mm").alias("ts_text"),
+        format_time(F.col("ts")).alias("ts_text"),
         F.replace(F.col("station"), F.lit("_"), F.lit(" ")).alias("station_text"),
         *[round_half(F.col(c), 3).alias(c) for c in Z_COLUMNS + ENCODING_COLUMNS],
     )

@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogline.operators import profile
-from smogline.operators.cleaning import drop_outliers, is_pollutant, iqr_fences, iqr_fences_approx, quarantine, valid_readings
+from smogline.operators.cleaning import (
+    drop_outliers,
+    iqr_fences,
+    iqr_fences_approx,
+    is_pollutant,
+    quarantine,
+    select_series,
+    valid_readings,
+)
 from smogline.operators.reshape import network_means
 from smogline.plans.features import features_from_raw
 from smogline.plans.index import index_from_raw
@@ -121,7 +129,7 @@ def exploration_profiles(
     out_dir = out_dir or work_dir(spark, "exploration_profiles")
     rates = profile.missing_rates(network_means(profile.present_pollutant_rows(raw)))
     write_table(rates.orderBy("missing_pct", "variable").coalesce(1), posixpath.join(out_dir, "missing_rates"))
-    series = profile.daily_means(raw.where((F.col("station") == station) & (F.col("variable") == variable)))
+    series = profile.daily_means(select_series(raw, station, variable))
     write_table(series, posixpath.join(out_dir, "daily_series"))
     counts = profile.station_counts(raw)
     # One row per station: the ordering window holds the station list only.

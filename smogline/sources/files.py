@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
+from smogline.functions.time import MINUTE_FORMAT, format_time
+
 # Header of the raw CSV in the source's layout, and the declared schema it is read back with.
 CSV_HEADER = ("fecha_hora", "estacion", "contaminante", "valor")
-CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm"
+CSV_TIME_FORMAT = MINUTE_FORMAT
 CSV_SCHEMA = StructType([
     StructField("fecha_hora", TimestampNTZType()),
     StructField("estacion", StringType()),
@@ -44,7 +46,7 @@ def write_readings_csv(readings: DataFrame, path: str, compression: str | None =
     """
     value = F.col("value")
     out = readings.select(
-        F.date_format("ts", CSV_TIME_FORMAT).alias("fecha_hora"),
+        format_time(F.col("ts"), CSV_TIME_FORMAT).alias("fecha_hora"),
         F.col("station").alias("estacion"),
         F.col("variable").alias("contaminante"),
         F.when(~F.isnan(value), value).alias("valor"),

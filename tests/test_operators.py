@@ -260,3 +260,30 @@ def test_features_keep_one_row_per_station_hour(spark, small_dir):
     for s in stats.values():
         assert abs(s.mean) < 1e-9 and (abs(s.sd - 1) < 1e-9 or s.sd == 0)
     assert [p.column for p in PERIODS][:2] == ["pm10_24", "pm25_24"]
+
+
+def _wide(spark, rows):
+    cols = ("pm10", "pm25", "co", "o3", "no", "no2", "so2")
+    data = [(ts, st) + tuple(vals.get(c) for c in cols) for ts, st, vals in rows]
+    return spark.createDataFrame(data, "ts timestamp_ntz, station string, " + ", ".join(f"{c} double" for c in cols))
+
+
+def test_hour_completeness_splits_the_span_by_month(spark):
+    from smogline.plans.quality import hour_completeness
+
+    full = {c: 1.0 for c in ("pm10", "pm25", "co", "o3", "no", "no2", "so2")}
+    wide = _wide(spark, [
+        (datetime(2024, 1, 31, 22), "a", {"pm10": 1.0}),
+        (datetime(2024, 1, 31, 23), "a", full),
+        (datetime(2024, 2, 1, 1), "a", {"co": 2.0}),
+    ])
+    got = {r.month.month: (r.span_hours, r.reported_hours, r.complete_hours) for r in hour_completeness(wide).collect()}
+    assert got == {1: (2, 2, 1), 2: (2, 1, 0)}
+
+
+def test_frame_sensitivity_counts_hours_changed_by_gaps(spark):
+    from smogline.plans.quality import frame_sensitivity
+
+    wide = _wide(spark, [(hour(0), "a", {"pm25": 100.0}), (hour(30), "a", {"pm25": 10.0})])
+    r = frame_sensitivity(wide).first()
+    assert (r.hours, r.differing_hours, r.worse_by_rows) == (2, 1, 1)
