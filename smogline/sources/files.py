@@ -25,8 +25,8 @@ CSV_SCHEMA = StructType([
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write a Parquet table, replacing earlier content of the folder."""
-    writer = df.write.mode("overwrite")
+    """Write a Parquet table, replacing all earlier content of the folder."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -51,7 +51,14 @@ def write_readings_csv(readings: DataFrame, path: str, compression: str | None =
         F.col("variable").alias("contaminante"),
         F.when(~F.isnan(value), value).alias("valor"),
     )
-    writer = out.write.mode("overwrite").option("header", True).option("escapeQuotes", True)
+    # Text is written exactly: the CSV writer trims spaces unless told not to.
+    writer = (
+        out.write.mode("overwrite")
+        .option("header", True)
+        .option("escapeQuotes", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)
@@ -63,6 +70,8 @@ def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(CSV_SCHEMA)
         .option("header", True)
         .option("timestampNTZFormat", CSV_TIME_FORMAT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )

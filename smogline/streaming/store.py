@@ -55,29 +55,27 @@ class DayTable:
         merged = combine(stored.unionByName(batch))
         staged = posixpath.join(self.path + "_staging", uuid.uuid4().hex)
         merged.write.mode("overwrite").parquet(staged)
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        self._overwrite_days(staged)
+        return days
+
+
+    def _overwrite_days(self, staged: str) -> None:
+        # Dynamic overwrite for this write only: replace the days present in
+        # the staged rows and leave every other day partition as it is.
         (
             self.spark.read.parquet(staged)
             .repartition("day")
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
             .parquet(self.path)
         )
-        return days
-
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the day partitions present in ``rows`` with ``rows``."""
         staged = posixpath.join(self.path + "_staging", uuid.uuid4().hex)
         rows.select(*[f.split()[0] for f in self.schema.split(",")]).write.mode("overwrite").parquet(staged)
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        (
-            self.spark.read.parquet(staged)
-            .repartition("day")
-            .write.mode("overwrite")
-            .partitionBy("day")
-            .parquet(self.path)
-        )
+        self._overwrite_days(staged)
 
 
 class SnapshotTable:
