@@ -15,7 +15,9 @@ from smogline.streaming.store import DayTable
 
 
 def _norm(rows):
-    return sorted(tuple(None if isinstance(v, float) and math.isnan(v) else v for v in r) for r in rows)
+    """Rows as a sorted list, NaN read as NULL; sorting puts NULLs first."""
+    clean = [tuple(None if isinstance(v, float) and math.isnan(v) else v for v in r) for r in rows]
+    return sorted(clean, key=lambda r: tuple((v is not None, v if v is not None else 0) for v in r))
 
 
 def test_csv_round_trip_keeps_text_and_turns_nan_into_null(spark, scratch_dir):
