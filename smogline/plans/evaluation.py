@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from smogline.functions.index import index_category
 from smogline.operators import metrics, sampling
-from smogline.operators.reshape import to_wide
 from smogline.operators.cleaning import valid_readings
+from smogline.operators.reshape import to_wide
 from smogline.operators.windows import period_means
-from smogline.plans.features import labelled_from_raw
-from smogline.plans.index import sub_indices
+from smogline.plans.features import attach_labels, features_from_raw, labelled_from_raw
+from smogline.plans.index import index_from_sub_indices, sub_indices
 from smogline.sources.tables import read_raw_readings
 
 
@@ -50,8 +50,11 @@ def rule_predictions_from(labelled: DataFrame, subs: DataFrame) -> DataFrame:
 def rule_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the two stand-in rule models for every labelled row."""
     raw = read_raw_readings(spark, data_dir)
+    # One sub-index plan feeds both the labels and the PM2.5 rule, so the
+    # shuffles under it are planned once and reused.
     subs = sub_indices(period_means(to_wide(valid_readings(raw))))
-    return rule_predictions_from(labelled_from_raw(raw), subs)
+    labelled = attach_labels(features_from_raw(raw), index_from_sub_indices(subs))
+    return rule_predictions_from(labelled, subs)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
