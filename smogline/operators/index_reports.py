@@ -9,12 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_MICROS_PER_HOUR = 3_600_000_000
-
-
-def _hour_number(ts):
-    """Whole hours since the epoch of a zoneless timestamp (UTC session zone)."""
-    return F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(_MICROS_PER_HOUR)).cast("long")
+from smogline.functions.time import hour_number
 
 
 def daily_worst_category(index: DataFrame, unhealthy_from: int = 2) -> DataFrame:
@@ -34,7 +29,7 @@ def pollution_episodes(index: DataFrame, from_category: int = 2) -> DataFrame:
     row number is constant along a run of consecutive hours.
     """
     bad = index.where(F.col("category") >= from_category).select(
-        "station", "ts", "aqi", "category", _hour_number(F.col("ts")).alias("h")
+        "station", "ts", "aqi", "category", hour_number(F.col("ts")).alias("h")
     )
     w = Window.partitionBy("station").orderBy("ts")
     runs = bad.withColumn("run", F.col("h") - F.row_number().over(w))
@@ -64,7 +59,7 @@ def category_change_events(index: DataFrame) -> DataFrame:
         "station",
         "previous_category",
         "category",
-        (_hour_number(F.col("ts")) - _hour_number(F.col("previous_ts"))).alias("hours_since_previous"),
+        (hour_number(F.col("ts")) - hour_number(F.col("previous_ts"))).alias("hours_since_previous"),
     )
 
 

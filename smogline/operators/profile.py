@@ -13,19 +13,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from smogline.functions.time import hours_between
 from smogline.operators.cleaning import is_pollutant
 from smogline.operators.reshape import network_means
 from smogline.sources.tables import nan_as_null
 from smogline.standard import WIDE_COLUMNS
 
-_SECONDS_PER_HOUR = 3600.0
-
-
-def _hours_between(later, earlier):
-    """Exact hours between two zoneless timestamps, as a double."""
-    micros = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
-    return micros.cast("double") / F.lit(3_600_000_000.0)
-
 
 def station_counts(raw: DataFrame) -> DataFrame:
     """Rows per station over the unfiltered readings."""
@@ -102,7 +95,7 @@ def outage_gaps(raw: DataFrame) -> DataFrame:
     hours = raw.where(value.isNotNull() & ~F.isnan(value)).select("station", "ts").distinct()
     w = Window.partitionBy("station").orderBy("ts")
     paired = hours.select("station", F.col("ts").alias("later"), F.lag("ts").over(w).alias("earlier"))
-    span = _hours_between(F.col("later"), F.col("earlier"))
+    span = hours_between(F.col("later"), F.col("earlier"))
     return paired.where(F.col("earlier").isNotNull() & (span > 1)).select(
         "station",
         (F.col("earlier") + F.expr("INTERVAL 1 HOUR")).alias("gap_start"),
@@ -120,7 +113,7 @@ def diurnal_profiles(cleaned: DataFrame) -> DataFrame:
 
 def late_arrival_report(raw: DataFrame, late_hours: float = 72.0) -> DataFrame:
     """Per station: rows, rows fetched more than ``late_hours`` after their hour, worst delay."""
-    delay = _hours_between(F.col("fetched_at"), F.col("ts"))
+    delay = hours_between(F.col("fetched_at"), F.col("ts"))
     return (
         raw.select("station", "fetched_at", delay.alias("delay"))
         .groupBy("station")

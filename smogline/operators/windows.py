@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smogline.functions.time import MICROS_PER_HOUR, epoch_micros
 from smogline.standard import PERIODS, Period
 
-_MICROS_PER_HOUR = 3_600_000_000
 
 
 def trailing_mean(col: str, length: int, frame: str = "rows", by: str = "station") -> Column:
@@ -27,9 +27,7 @@ def trailing_mean(col: str, length: int, frame: str = "rows", by: str = "station
     if frame == "rows":
         w = Window.partitionBy(by).orderBy("ts").rowsBetween(1 - length, 0)
     elif frame == "time":
-        w = Window.partitionBy(by).orderBy(F.unix_micros(F.col("ts").cast("timestamp"))).rangeBetween(
-            1 - length * _MICROS_PER_HOUR, 0
-        )
+        w = Window.partitionBy(by).orderBy(epoch_micros(F.col("ts"))).rangeBetween(1 - length * MICROS_PER_HOUR, 0)
     else:
         raise ValueError(f"frame must be 'rows' or 'time', not {frame!r}")
     return F.avg(col).over(w)

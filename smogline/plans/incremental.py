@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from smogline.operators.cleaning import valid_readings
 from smogline.operators.windows import period_means
 from smogline.plans.index import index_from_sub_indices, sub_indices
+from smogline.functions.time import epoch_micros, from_epoch_micros, ntz_literal
 from smogline.session import work_dir
 from smogline.sources.tables import read_raw_readings
 from smogline.streaming.jobs import INDEX_SCHEMA, WIDE_PARTIALS, wide_from_partials, wide_partials
@@ -32,7 +33,7 @@ EPOCH = datetime.datetime(1970, 1, 1)
 
 
 def _micros(c):
-    return F.unix_micros(F.col(c).cast("timestamp"))
+    return epoch_micros(F.col(c))
 
 
 class IndexRefresher:
@@ -54,9 +55,9 @@ class IndexRefresher:
         if previous is not None and cutoff <= previous:
             return
         run_id = (cutoff - EPOCH) // datetime.timedelta(microseconds=1)
-        arrived = raw.where(F.col("fetched_at") <= F.lit(cutoff))
+        arrived = raw.where(F.col("fetched_at") <= ntz_literal(cutoff))
         if previous is not None:
-            arrived = arrived.where(F.col("fetched_at") > F.lit(previous))
+            arrived = arrived.where(F.col("fetched_at") > ntz_literal(previous))
         new = valid_readings(arrived)
         days = self.wide.merge(wide_partials(new, run_id), lambda df: df.dropDuplicates(["station", "ts", "batch"]))
         if days:
@@ -98,7 +99,7 @@ def incremental_index_refresh(spark: SparkSession, data_dir: str, out_dir: str |
     bounds = raw.agg(
         F.percentile_approx(_micros("fetched_at"), [0.2, 0.4, 0.6, 0.8]).alias("q"), F.max("fetched_at").alias("last")
     ).first()
-    cutoffs = [EPOCH + datetime.timedelta(microseconds=int(q)) for q in bounds["q"] or []]
+    cutoffs = [from_epoch_micros(q) for q in bounds["q"] or []]
     for cutoff in [*cutoffs, bounds["last"], bounds["last"]]:
         if cutoff is not None:
             refresher.run(raw, cutoff)

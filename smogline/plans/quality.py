@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smogline.functions.time import MICROS_PER_HOUR, epoch_micros
 from smogline.operators.cleaning import valid_readings
 from smogline.operators.reshape import to_wide
 from smogline.operators.windows import period_means
@@ -16,12 +17,6 @@ from smogline.plans.index import index_from_sub_indices, sub_indices
 from smogline.sources.tables import read_raw_readings
 from smogline.standard import POLLUTANT_COLUMNS
 
-_MICROS_PER_HOUR = 3_600_000_000
-
-
-def _micros(c):
-    return F.unix_micros(c.cast("timestamp"))
-
 
 def hour_completeness(wide: DataFrame) -> DataFrame:
     """Per station and month: clock hours in the station's span, hours reported, hours with all pollutants.
@@ -43,7 +38,7 @@ def hour_completeness(wide: DataFrame) -> DataFrame:
     )
     start = F.greatest(F.col("first"), F.col("month").cast("timestamp_ntz"))
     end = F.least(F.col("last"), F.add_months(F.col("month"), 1).cast("timestamp_ntz") - F.expr("INTERVAL 1 HOUR"))
-    span_hours = F.floor((_micros(end) - _micros(start)) / F.lit(_MICROS_PER_HOUR)).cast("long") + F.lit(1)
+    span_hours = F.floor((epoch_micros(end) - epoch_micros(start)) / F.lit(MICROS_PER_HOUR)).cast("long") + F.lit(1)
     calendar = months.select("station", "month", span_hours.alias("span_hours"))
     return calendar.join(per_month, ["station", "month"], "left").select(
         "station",

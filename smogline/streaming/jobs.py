@@ -23,6 +23,7 @@ from smogline.operators.cleaning import is_valid, valid_readings
 from smogline.operators.current import latest_fetch
 from smogline.operators.windows import period_means
 from smogline.plans.index import index_from_sub_indices, sub_indices
+from smogline.functions.time import epoch_micros
 from smogline.session import work_dir
 from smogline.sources.tables import RAW_READINGS_SCHEMA, nan_as_null
 from smogline.standard import WIDE_COLUMNS
@@ -39,7 +40,7 @@ def raw_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) ->
 
 
 def _micros(c):
-    return F.unix_micros(F.col(c).cast("timestamp"))
+    return epoch_micros(F.col(c))
 
 
 def in_time(df: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:

@@ -287,3 +287,28 @@ def test_frame_sensitivity_counts_hours_changed_by_gaps(spark):
     wide = _wide(spark, [(hour(0), "a", {"pm25": 100.0}), (hour(30), "a", {"pm25": 10.0})])
     r = frame_sensitivity(wide).first()
     assert (r.hours, r.differing_hours, r.worse_by_rows) == (2, 1, 1)
+
+
+def test_hour_arithmetic_ignores_the_session_zone(spark):
+    from smogline.functions.time import epoch_micros, hours_between
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(
+            [(datetime(2024, 3, 10, 1), datetime(2024, 3, 10, 3)), (datetime(2024, 11, 3, 0), datetime(2024, 11, 3, 2))],
+            "a timestamp_ntz, b timestamp_ntz",
+        )
+        rows = df.select(hours_between(F.col("b"), F.col("a")).alias("h"), epoch_micros(F.col("a")).alias("m")).collect()
+        assert [r.h for r in rows] == [2.0, 2.0]
+        assert rows[0].m == int((datetime(2024, 3, 10, 1) - datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+        wide = spark.createDataFrame(
+            [(datetime(2024, 3, 10, h), "a", float(v)) for h, v in [(0, 10), (1, 20), (2, 30), (3, 40)]],
+            "ts timestamp_ntz, station string, pm10 double",
+        )
+        from smogline.standard import Period
+
+        means = [r.m for r in period_means(wide, (Period("pm10", "m", 2),), frame="time").orderBy("ts").collect()]
+        assert means == [10.0, 15.0, 25.0, 35.0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
