@@ -59,3 +59,32 @@ def test_day_export_keeps_every_odd_row(spark, odd_dir, scratch_dir):
     cols = ["ts", "station", "variable", "value", "fetched_at"]
     assert _norm(back.select(*cols).collect()) == _norm(raw_rows.collect())
     assert back.where(F.col("day") != F.to_date("ts")).count() == 0
+
+
+def test_snapshot_records_export_json_with_accents_unescaped(spark, scratch_dir):
+    from smogline.operators.stations import latest_row_category, snapshot_records, station_means
+    from smogline.sources.files import export_json
+
+    # Made-up labelled rows for two registered stations and one unregistered one.
+    cols = "ts timestamp_ntz, station string, " + ", ".join(
+        f"{c}_z double" for c in ("pm10", "pm25", "co", "o3", "no", "no2", "so2")
+    ) + ", aqi double, category int"
+    rows = [
+        (datetime(2024, 1, 1, 0), "villa_-_sol", 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 120.0, 2),
+        (datetime(2024, 1, 1, 1), "villa_-_sol", 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 170.0, 3),
+        (datetime(2024, 1, 1, 0), "alto_2da", 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, None, 4),
+        (datetime(2024, 1, 1, 0), "ghost", 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 10.0, 0),
+    ]
+    labelled = spark.createDataFrame(rows, cols)
+    registry = spark.createDataFrame([("villa_-_sol", 4.6, -74.1), ("alto_2da", 4.7, -74.0)], "station string, lat double, lon double")
+    summary = station_means(labelled).join(latest_row_category(labelled), "station")
+    records = {r.station: r for r in snapshot_records(summary, registry).collect()}
+    assert set(records) == {"villa_-_sol", "alto_2da"}
+    sol = records["villa_-_sol"]
+    assert (sol.name, sol.category, sol.category_name, sol.color) == ("Villa - Sol", 3, "Dañina", "#e74c3c")
+    assert sol.aqi_mean == 145.0 and sol.pm25_z == 0.3 and sol.o3_z == 0.5
+    assert records["alto_2da"].aqi_mean is None and records["alto_2da"].name == "Alto 2Da"
+    path = posixpath.join(scratch_dir, "snapshot_json")
+    export_json(snapshot_records(summary, registry), path)
+    text = "\n".join(r.value for r in spark.read.text(path).collect())
+    assert "Dañina" in text and "\\u00f1" not in text
