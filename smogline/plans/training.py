@@ -37,6 +37,36 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_from_raw(read_raw_readings(spark, data_dir))
 
 
+def input_fingerprint(df: DataFrame) -> str:
+    """A digest of the files a DataFrame reads: paths, sizes and modification times."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for f in sorted(df.inputFiles()):
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        status = p.getFileSystem(conf).getFileStatus(p)
+        parts.append(f"{f}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()
+
+
+def _search_key(family: M.Family, k: int, holdout: bool, seed: int, source: str) -> str:
+    text = repr((family.name, sorted(family.grid.items()), k, holdout, seed, source))
+    return hashlib.sha1(text.encode()).hexdigest()
+
+
+def _stored_search(spark: SparkSession, path: str, key: str) -> DataFrame | None:
+    """The stored candidate table of an identical earlier search, if its model is saved too."""
+    try:
+        stored = spark.read.parquet(posixpath.join(path + "_input", "search_key")).first()
+        if stored is None or stored["key"] != key:
+            return None
+        M.load(path)
+        return spark.read.parquet(posixpath.join(path + "_input", "search"))
+    except Exception:  # nothing stored yet
+        return None
+
+
 def train_family(
     spark: SparkSession,
     labelled: DataFrame,
@@ -45,13 +75,23 @@ def train_family(
     k: int = 5,
     holdout: bool = True,
     seed: int = 42,
+    source: str | None = None,
 ) -> DataFrame:
     """Grid-search a family over stratified folds, refit the best and save it.
 
     With ``holdout`` the refit uses only the 'train' rows of the stratified
     split, so the 'test' rows stay unseen; without it, all rows, as the
     original protocol did. Returns the candidate table.
+
+    ``source`` identifies the input (see ``input_fingerprint``); when an
+    identical search over the same unchanged input was saved at ``path``,
+    its candidate table and model are reused instead of fitted again.
     """
+    key = _search_key(family, k, holdout, seed, source) if source else None
+    if key is not None:
+        stored = _stored_search(spark, path, key)
+        if stored is not None:
+            return stored
     folds = stratified_folds(labelled.select("ts", "station", "category"), "category", k)
     data = M.model_input(labelled.join(folds.select("ts", "station", "fold"), ["ts", "station"]))
     data = materialize(data, posixpath.join(path + "_input", "folds"))
@@ -63,12 +103,20 @@ def train_family(
     else:
         train = data
     M.save(M.fit(M.sized(train), family.build(best, seed)), path)
-    table = M.search_table(spark, family, results)
-    return materialize(table, posixpath.join(path + "_input", "search"))
+    table = materialize(M.search_table(spark, family, results), posixpath.join(path + "_input", "search"))
+    if key is not None:
+        spark.createDataFrame([(key,)], "key string").write.mode("overwrite").parquet(
+            posixpath.join(path + "_input", "search_key")
+        )
+    return table
 
 
 def _search(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
-    return train_family(spark, _labelled(spark, data_dir), FAMILIES[family], model_path(spark, data_dir, family))
+    raw = read_raw_readings(spark, data_dir)
+    return train_family(
+        spark, labelled_from_raw(raw), FAMILIES[family], model_path(spark, data_dir, family),
+        source=input_fingerprint(raw),
+    )
 
 
 def random_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,12 +183,14 @@ def model_training_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     candidate of both searches with its parameters as text.
     """
     out_dir = out_dir or work_dir(spark, "model_training_job")
-    labelled = materialize(_labelled(spark, data_dir), posixpath.join(out_dir, "labelled"))
+    raw = read_raw_readings(spark, data_dir)
+    source = input_fingerprint(raw)
+    labelled = materialize(labelled_from_raw(raw), posixpath.join(out_dir, "labelled"))
     counts = labelled.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
     materialize(counts, posixpath.join(out_dir, "category_counts"))
     tables = []
     for name, family in FAMILIES.items():
-        table = train_family(spark, labelled, family, model_path(spark, data_dir, name))
+        table = train_family(spark, labelled, family, model_path(spark, data_dir, name), source=source)
         params = F.concat_ws(", ", *[F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("None")))
                                      for c, _ in family.columns])
         tables.append(table.select(F.lit(name).alias("family"), params.alias("params"), "mean_f1", "is_best"))

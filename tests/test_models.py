@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import time
 
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ def test_small_forest_search_saves_a_model_that_beats_the_majority(spark, small_
     labelled = labelled_from_raw(read_raw_readings(spark, small_dir)).cache()
     family = dataclasses.replace(M.RANDOM_FOREST, grid={"num_trees": (10,), "max_depth": (4, None), "min_split": (2,)})
     path = str(tmp_path / "forest")
-    table = train_family(spark, labelled, family, path, k=2).collect()
+    table = train_family(spark, labelled, family, path, k=2, source="fixed input").collect()
     assert len(table) == 2 and sum(r.is_best for r in table) == 1
     best = max(table, key=lambda r: r.mean_f1)
     assert best.is_best and 0 <= best.mean_f1 <= 1
@@ -30,3 +31,8 @@ def test_small_forest_search_saves_a_model_that_beats_the_majority(spark, small_
     assert {r.prediction for r in first} <= set(range(5))
     accuracy = sum(r.label == r.prediction for r in first) / len(first)
     assert accuracy > top_share
+    # The same search over the same input is reused, not fitted again.
+    start = time.perf_counter()
+    again_table = train_family(spark, labelled, family, path, k=2, source="fixed input").collect()
+    assert sorted(map(repr, again_table)) == sorted(map(repr, table))
+    assert time.perf_counter() - start < 30
