@@ -19,18 +19,17 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from smogline.functions.time import MICROS_PER_HOUR, epoch_micros
 from smogline.operators.cleaning import is_valid, valid_readings
 from smogline.operators.current import latest_fetch
 from smogline.operators.windows import period_means
 from smogline.plans.index import index_from_sub_indices, sub_indices
-from smogline.functions.time import epoch_micros
 from smogline.session import work_dir
 from smogline.sources.tables import RAW_READINGS_SCHEMA, nan_as_null
 from smogline.standard import WIDE_COLUMNS
 from smogline.streaming.store import DayTable, SnapshotTable, run_stream
 
 LATE_HOURS = 72
-_MICROS_PER_HOUR = 3_600_000_000
 
 
 def raw_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -45,7 +44,7 @@ def _micros(c):
 
 def in_time(df: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
     """Rows fetched at most ``late_hours`` after their hour."""
-    return df.where(_micros("fetched_at") - _micros("ts") <= F.lit(late_hours * _MICROS_PER_HOUR))
+    return df.where(_micros("fetched_at") - _micros("ts") <= F.lit(late_hours * MICROS_PER_HOUR))
 
 
 # ---- daily statistics --------------------------------------------------------
@@ -137,7 +136,7 @@ def session_table(hours: DataFrame, gap_hours: int = 6) -> DataFrame:
     """
     w = Window.partitionBy("station").orderBy("ts")
     gap = _micros("ts") - F.lag(_micros("ts")).over(w)
-    starts = hours.withColumn("new", F.when(gap.isNull() | (gap > F.lit(gap_hours * _MICROS_PER_HOUR)), 1).otherwise(0))
+    starts = hours.withColumn("new", F.when(gap.isNull() | (gap > F.lit(gap_hours * MICROS_PER_HOUR)), 1).otherwise(0))
     sessions = starts.withColumn("session", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return sessions.groupBy("station", "session").agg(
         F.min("ts").alias("session_start"),
