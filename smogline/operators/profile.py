@@ -134,23 +134,24 @@ def duplicate_readings_report(raw: DataFrame) -> DataFrame:
     """Per station and variable: repeats, refetched hours and conflicting hours.
 
     Two aggregation levels: per (station, variable, ts) first, which counts
-    whole-row repeats and distinct values and fetch times of the hour, then
-    per (station, variable).
+    whole-row repeats and tells whether the hour has two different values or
+    fetch times (its minimum differs from its maximum, so no distinct count
+    is needed), then per (station, variable).
     """
     rows = raw.select("ts", "station", "variable", nan_as_null("value").alias("value"), "fetched_at")
     whole = rows.groupBy("ts", "station", "variable", "value", "fetched_at").agg(F.count(F.lit(1)).alias("copies"))
     per_hour = whole.groupBy("station", "variable", "ts").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_distinct("value").alias("values"),
-        F.count_distinct("fetched_at").alias("fetches"),
+        (F.min("value") < F.max("value")).alias("conflicting"),
+        (F.min("fetched_at") < F.max("fetched_at")).alias("refetched"),
     )
     return per_hour.groupBy("station", "variable").agg(
         F.sum("rows").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("hours"),
         (F.sum("rows") - F.sum("distinct_rows")).cast("long").alias("exact_duplicates"),
-        F.count_if(F.col("values") >= 2).alias("conflicting_hours"),
-        F.count_if(F.col("fetches") >= 2).alias("refetched_hours"),
+        F.count_if(F.col("conflicting")).alias("conflicting_hours"),
+        F.count_if(F.col("refetched")).alias("refetched_hours"),
     )
 
 
