@@ -5,8 +5,10 @@ cutoff and at or before its own. Their station-hour partials are merged into
 a stored wide table (keyed by the run, so a restarted run replaces its own
 partials). With row-counted periods a late hour changes the means of the
 rows after it, so for each station touched by the run the index is
-recomputed from the first new hour on, over that station's stored hours,
-and those rows replace the old ones in the day partitions they fall in.
+recomputed from the first new hour on, using the stored hours from a short
+lookback before it (widened only when an outage puts the preceding rows
+further back), and those rows replace the old ones in the day partitions
+they fall in.
 The cutoff is recorded last: a run stopped before that point is simply run
 again with the same cutoff and gives the same table.
 """
@@ -15,20 +17,28 @@ from __future__ import annotations
 
 import datetime
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smogline.functions.time import epoch_micros, from_epoch_micros, ntz_literal
 from smogline.operators.cleaning import valid_readings
 from smogline.operators.windows import period_means
 from smogline.plans.index import index_from_sub_indices, sub_indices
-from smogline.functions.time import epoch_micros, from_epoch_micros, ntz_literal
 from smogline.session import work_dir
+from smogline.sources.files import materialize
 from smogline.sources.tables import read_raw_readings
+from smogline.standard import PERIODS
 from smogline.streaming.jobs import INDEX_SCHEMA, WIDE_PARTIALS, wide_from_partials, wide_partials
 from smogline.streaming.store import DayTable, SnapshotTable
 
 CUTOFF_SCHEMA = "cutoff timestamp_ntz"
+FIRST_HOURS_SCHEMA = "station string, first_ts timestamp_ntz"
+# Rows before an hour that its longest trailing period can reach.
+CONTEXT_ROWS = max(p.length for p in PERIODS) - 1
+# First lookback when reading stored hours before the earliest new hour.
+LOOKBACK_DAYS = 7
 EPOCH = datetime.datetime(1970, 1, 1)
 
 
@@ -41,9 +51,11 @@ class IndexRefresher:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        self.root = root
         self.wide = DayTable(spark, posixpath.join(root, "wide_partials"), WIDE_PARTIALS)
         self.index = DayTable(spark, posixpath.join(root, "index"), INDEX_SCHEMA)
         self.log = SnapshotTable(spark, posixpath.join(root, "cutoffs"), CUTOFF_SCHEMA)
+        self.first_hours = SnapshotTable(spark, posixpath.join(root, "first_hours"), FIRST_HOURS_SCHEMA)
 
     def last_cutoff(self):
         rows = self.log.read().collect()
@@ -61,19 +73,52 @@ class IndexRefresher:
         new = valid_readings(arrived)
         days = self.wide.merge(wide_partials(new, run_id), lambda df: df.dropDuplicates(["station", "ts", "batch"]))
         if days:
+            firsts = self.first_hours.read().unionByName(
+                new.groupBy("station").agg(F.min("ts").alias("first_ts"))
+            ).groupBy("station").agg(F.min("first_ts").alias("first_ts"))
+            self.first_hours.write(firsts, run_id)
             self._rescore(new)
         self.log.write(self.spark.createDataFrame([(cutoff,)], CUTOFF_SCHEMA), run_id)
 
+    def _context_hours(self, starts: DataFrame) -> DataFrame:
+        """Stored hours of the touched stations from far enough back to score their new hours.
+
+        Reads day partitions from a lookback before the earliest new hour and
+        widens the lookback until every touched station has CONTEXT_ROWS
+        stored hours before its first new hour, or the range reaches the
+        station's first stored hour. Late rows therefore cost the days they
+        touch plus a short margin, not the whole history.
+        """
+        earliest = starts.agg(F.min("from_ts")).first()[0]
+        lookback = LOOKBACK_DAYS
+        touched = starts.join(self.first_hours.read(), "station")
+        while True:
+            since = (earliest - datetime.timedelta(days=lookback)).date()
+            stored = self.wide.read().where(F.col("day") >= F.lit(since))
+            hours = wide_from_partials(stored.join(starts.select("station"), "station", "left_semi"))
+            before = hours.join(starts, "station").where(F.col("ts") < F.col("from_ts"))
+            counts = before.groupBy("station").agg(F.count(F.lit(1)).alias("n"))
+            short = (
+                touched.join(counts, "station", "left")
+                .where(F.coalesce(F.col("n"), F.lit(0)) < CONTEXT_ROWS)
+                .where(F.col("first_ts") < ntz_literal(datetime.datetime.combine(since, datetime.time())))
+            )
+            if short.isEmpty():
+                return hours
+            lookback *= 4
+
     def _rescore(self, new: DataFrame) -> None:
         # First new hour per touched station: one row per station.
         starts = new.groupBy("station").agg(F.min("ts").alias("from_ts"))
-        hours = wide_from_partials(self.wide.read().join(starts.select("station"), "station", "left_semi"))
+        starts = materialize(starts, posixpath.join(self.root, "staging", uuid.uuid4().hex))
+        hours = self._context_hours(starts)
         index = index_from_sub_indices(sub_indices(period_means(hours)))
         fresh = (
             index.join(starts, "station")
             .where(F.col("ts") >= F.col("from_ts"))
             .select("ts", "station", "aqi", "category", F.to_date("ts").alias("day"))
         )
+        # Days holding rescored hours: bounded by the calendar span.
         touched = [r["day"] for r in fresh.select("day").distinct().collect()]
         kept = (
             self.index.read()

@@ -121,3 +121,21 @@ def test_page_store_ingests_each_page_once(spark, small_dir, tmp_path):
     got = sorted(map(tuple, store.read().collect()), key=repr)
     expected = sorted(map(tuple, extract_readings(pages).collect()), key=repr)
     assert got == expected
+
+
+def test_refresh_reaches_back_past_an_outage(spark, tmp_path):
+    from builders import raw
+
+    # Made-up station: 30 hours, a 30-day outage, 10 hours, then one late hour.
+    rows = [(h, "a", "PM10", 40.0 + h, h + 2) for h in range(30)]
+    rows += [(720 + h, "a", "PM10", 100.0 + h, 722 + h) for h in range(10)]
+    rows += [(730, "a", "PM10", 500.0, 2000)]
+    df = raw(spark, rows)
+    refresher = IndexRefresher(spark, str(tmp_path / "outage"))
+    cols = ["ts", "station", "aqi", "category"]
+    for cutoff in (df.agg(F.max(F.when(F.col("value") < 500, F.col("fetched_at")))).first()[0],
+                   df.agg(F.max("fetched_at")).first()[0]):
+        refresher.run(df, cutoff)
+        expected = index_from_raw(df.where(F.col("fetched_at") <= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")))
+        ok, msg = same_rows(_rows(refresher.read(), cols), _rows(expected, cols))
+        assert ok, msg
