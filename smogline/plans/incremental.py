@@ -30,7 +30,7 @@ from smogline.session import work_dir
 from smogline.sources.files import materialize
 from smogline.sources.tables import read_raw_readings
 from smogline.standard import PERIODS
-from smogline.streaming.jobs import INDEX_SCHEMA, WIDE_PARTIALS, wide_from_partials, wide_partials
+from smogline.streaming.jobs import INDEX_SCHEMA, WIDE_PARTIALS, fold_wide_partials, wide_from_partials, wide_partials
 from smogline.streaming.store import DayTable, SnapshotTable
 
 CUTOFF_SCHEMA = "cutoff timestamp_ntz"
@@ -71,7 +71,7 @@ class IndexRefresher:
         if previous is not None:
             arrived = arrived.where(F.col("fetched_at") > ntz_literal(previous))
         new = valid_readings(arrived)
-        days = self.wide.merge(wide_partials(new, run_id), lambda df: df.dropDuplicates(["station", "ts", "batch"]))
+        days = self.wide.merge(wide_partials(new, run_id), lambda df: fold_wide_partials(df, run_id))
         if days:
             firsts = self.first_hours.read().unionByName(
                 new.groupBy("station").agg(F.min("ts").alias("first_ts"))

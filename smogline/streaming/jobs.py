@@ -27,7 +27,7 @@ from smogline.plans.index import index_from_sub_indices, sub_indices
 from smogline.session import work_dir
 from smogline.sources.tables import RAW_READINGS_SCHEMA, nan_as_null
 from smogline.standard import WIDE_COLUMNS
-from smogline.streaming.store import DayTable, SnapshotTable, run_stream
+from smogline.streaming.store import DayTable, SnapshotTable, fold_partials, run_stream
 
 LATE_HOURS = 72
 
@@ -64,11 +64,6 @@ def daily_partials(batch: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def _dedupe_batches(df: DataFrame, keys) -> DataFrame:
-    # A replayed batch carries the same partials; keep one copy per (key, batch).
-    return df.dropDuplicates([*keys, "batch"])
-
-
 def streaming_daily_means(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, stream: DataFrame | None = None
 ) -> DataFrame:
@@ -78,7 +73,10 @@ def streaming_daily_means(
     keys = ("station", "variable", "day")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(daily_partials(batch, batch_id), lambda df: _dedupe_batches(df, keys))
+        table.merge(
+            daily_partials(batch, batch_id),
+            lambda df: fold_partials(df, keys, batch_id, sums=("total", "n"), mins=("lo",), maxs=("hi",)),
+        )
 
     source = stream if stream is not None else raw_stream(spark, data_dir)
     run_stream(source, handle, posixpath.join(out_dir, "checkpoint"))
@@ -159,7 +157,7 @@ def streaming_activity_sessions(
             F.lit(batch_id).cast("long").alias("batch"),
             F.count(F.lit(1)).alias("rows"),
         )
-        table.merge(partial, lambda df: _dedupe_batches(df, ("station", "ts")))
+        table.merge(partial, lambda df: fold_partials(df, ("station", "ts", "day"), batch_id, sums=("rows",)))
 
     source = stream if stream is not None else raw_stream(spark, data_dir)
     run_stream(source, handle, posixpath.join(out_dir, "checkpoint"))
@@ -210,6 +208,12 @@ def wide_partials(rows: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
+def fold_wide_partials(df: DataFrame, batch_id: int) -> DataFrame:
+    """Fold stored station-hour partials of earlier batches; keep the current batch's rows."""
+    sums = [f"{c}_{part}" for c in WIDE_COLUMNS.values() for part in ("sum", "n")]
+    return fold_partials(df, ("station", "ts", "day"), batch_id, sums=sums)
+
+
 def wide_from_partials(partials: DataFrame) -> DataFrame:
     """Wide station-hours (means per pollutant) from stored partials."""
     aggs = [(F.sum(f"{c}_sum") / F.sum(f"{c}_n")).alias(c) for c in WIDE_COLUMNS.values()]
@@ -235,7 +239,7 @@ def streaming_hourly_index(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = valid_readings(in_time(batch))
-        days = set(wide.merge(wide_partials(rows, batch_id), lambda df: _dedupe_batches(df, ("station", "ts"))))
+        days = set(wide.merge(wide_partials(rows, batch_id), lambda df: fold_wide_partials(df, batch_id)))
         if not days:
             return
         affected = days | _shift_days(days, 1)

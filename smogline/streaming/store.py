@@ -114,6 +114,29 @@ class SnapshotTable:
         rows.write.mode("overwrite").parquet(posixpath.join(self.path, f"v={version}"))
 
 
+def fold_partials(
+    df: DataFrame,
+    keys,
+    batch_id: int,
+    sums=(),
+    mins=(),
+    maxs=(),
+) -> DataFrame:
+    """Merge per-batch partial aggregates while keeping replays harmless.
+
+    Rows of the current batch keep their batch id, so a replayed batch
+    replaces itself (one copy per key and batch is kept). Rows of earlier,
+    already committed batches are folded into one row per key labelled
+    ``batch_id - 1``, which bounds the stored partials to two rows per key.
+    """
+    once = df.dropDuplicates([*keys, "batch"])
+    label = F.when(F.col("batch") < F.lit(batch_id), F.lit(batch_id - 1)).otherwise(F.col("batch")).cast("long")
+    aggs = (
+        [F.sum(c).alias(c) for c in sums] + [F.min(c).alias(c) for c in mins] + [F.max(c).alias(c) for c in maxs]
+    )
+    return once.groupBy(*keys, label.alias("batch")).agg(*aggs)
+
+
 def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available in ``stream`` with ``handle`` per micro-batch, then stop.
 

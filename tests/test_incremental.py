@@ -139,3 +139,16 @@ def test_refresh_reaches_back_past_an_outage(spark, tmp_path):
         expected = index_from_raw(df.where(F.col("fetched_at") <= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")))
         ok, msg = same_rows(_rows(refresher.read(), cols), _rows(expected, cols))
         assert ok, msg
+
+
+def test_fold_partials_bounds_rows_and_absorbs_replays(spark):
+    from smogline.streaming.store import fold_partials
+
+    schema = "k string, batch long, total double"
+    stored = spark.createDataFrame([("a", 0, 1.0), ("a", 1, 2.0), ("a", 2, 4.0), ("b", 1, 8.0)], schema)
+    batch3 = spark.createDataFrame([("a", 3, 16.0)], schema)
+    once = fold_partials(stored.unionByName(batch3), ("k",), 3, sums=("total",))
+    replayed = fold_partials(once.unionByName(batch3), ("k",), 3, sums=("total",))
+    for folded in (once, replayed):
+        got = {(r.k, r.batch): r.total for r in folded.collect()}
+        assert got == {("a", 2): 7.0, ("a", 3): 16.0, ("b", 2): 8.0}
