@@ -252,3 +252,15 @@ def streaming_hourly_index(
     source = stream if stream is not None else raw_stream(spark, data_dir)
     run_stream(source, handle, posixpath.join(out_dir, "checkpoint"))
     return index.read().drop("day")
+
+
+# Reference SQL (DuckDB) of the final daily statistics once every row has arrived.
+STREAMING_DAILY_MEANS_SQL = """
+SELECT station, variable, CAST(ts AS DATE) AS day, avg(value) AS mean, count(*) AS n, min(value) AS min,
+  max(value) AS max
+FROM raw_readings
+WHERE variable IN ('PM10','PM2.5','CO','OZONO','NO','NO2','SO2')
+  AND value IS NOT NULL AND NOT isnan(value) AND value >= 0
+  AND epoch_us(fetched_at) - epoch_us(ts) <= 72 * 3600000000
+GROUP BY ALL
+"""
