@@ -63,3 +63,23 @@ SELECT station, month, category, hours, hours / sum(hours) OVER (PARTITION BY st
 """
 
 CATEGORY_COUNTS_SQL = f"SELECT category, count(*) AS n FROM {_INDEX} GROUP BY category"
+
+POLLUTION_EPISODES_SQL = f"""
+WITH b AS (
+  SELECT station, ts, aqi, category,
+    epoch_us(ts) // 3600000000 - row_number() OVER (PARTITION BY station ORDER BY ts) AS grp
+  FROM {_INDEX} WHERE category >= 2
+)
+SELECT station, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS hours, max(aqi) AS peak_aqi,
+  max(category) AS worst_category
+FROM b GROUP BY station, grp
+"""
+
+CATEGORY_CHANGE_EVENTS_SQL = f"""
+SELECT ts, station, previous_category, category,
+  CAST((epoch_us(ts) - epoch_us(previous_ts)) // 3600000000 AS BIGINT) AS hours_since_previous
+FROM (
+  SELECT ts, station, category, lag(category) OVER w AS previous_category, lag(ts) OVER w AS previous_ts
+  FROM {_INDEX} WINDOW w AS (PARTITION BY station ORDER BY ts)
+) WHERE previous_ts IS NOT NULL AND category IS DISTINCT FROM previous_category
+"""

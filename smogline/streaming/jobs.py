@@ -264,3 +264,26 @@ WHERE variable IN ('PM10','PM2.5','CO','OZONO','NO','NO2','SO2')
   AND epoch_us(fetched_at) - epoch_us(ts) <= 72 * 3600000000
 GROUP BY ALL
 """
+
+STREAMING_LATEST_VALUES_SQL = """
+SELECT station, variable, ts AS latest_ts, value, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY station, variable ORDER BY ts DESC, fetched_at DESC, value DESC) AS rn
+  FROM raw_readings
+  WHERE variable IN ('PM10','PM2.5','CO','OZONO','NO','NO2','SO2')
+    AND value IS NOT NULL AND NOT isnan(value) AND value >= 0
+) WHERE rn = 1
+"""
+
+STREAMING_ACTIVITY_SESSIONS_SQL = """
+WITH h AS (
+  SELECT station, ts, count(*) AS rows FROM raw_readings
+  WHERE value IS NOT NULL AND NOT isnan(value) AND epoch_us(fetched_at) - epoch_us(ts) <= 72 * 3600000000
+  GROUP BY ALL
+), g AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 6 * 3600000000
+    THEN 1 ELSE 0 END AS new
+  FROM h WINDOW w AS (PARTITION BY station ORDER BY ts)
+), s AS (SELECT *, sum(new) OVER (PARTITION BY station ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT station, min(ts) AS session_start, max(ts) AS session_end, CAST(sum(rows) AS BIGINT) AS rows, count(*) AS hours
+FROM s GROUP BY station, session
+"""
