@@ -19,7 +19,7 @@ from smogline.functions.text import round_half
 from smogline.functions.time import format_time
 from smogline.operators.cleaning import drop_outliers, iqr_fences, valid_readings
 from smogline.operators.reshape import to_wide
-from smogline.plans.index import index_from_raw
+from smogline.plans.index import AIR_QUALITY_INDEX_SQL, index_from_raw
 from smogline.session import work_dir
 from smogline.sources.files import materialize
 from smogline.sources.tables import read_raw_readings
@@ -187,3 +187,8 @@ SELECT w.ts, w.station,
   sin(2 * pi() * month(w.ts) / 12) AS month_sin, cos(2 * pi() * month(w.ts) / 12) AS month_cos
 FROM w, s
 """
+
+BUILD_LABELLED_SQL = f"""
+SELECT f.*, i.aqi, i.category
+FROM ({BUILD_FEATURES_SQL}) f JOIN ({AIR_QUALITY_INDEX_SQL}) i USING (ts, station)
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogline.operators import stations as st
-from smogline.plans.features import labelled_from_raw
+from smogline.plans.features import BUILD_LABELLED_SQL, labelled_from_raw
 from smogline.session import work_dir
 from smogline.sources.files import export_json, materialize
 from smogline.sources.tables import read_raw_readings, read_stations
@@ -59,3 +59,20 @@ def station_snapshot_rule_based(spark: SparkSession, data_dir: str, out_dir: str
     records = materialize(records, posixpath.join(out_dir, "snapshot"))
     export_json(records, posixpath.join(out_dir, "snapshot_json"))
     return records
+
+
+# Reference SQL (DuckDB) of the per-station summaries over the labelled table.
+_LABELLED = f"({BUILD_LABELLED_SQL})"
+_Z = ("pm10_z", "pm25_z", "co_z", "o3_z", "no_z", "no2_z", "so2_z")
+_ENC = ("hour_sin", "hour_cos", "month_sin", "month_cos")
+
+STATION_MEANS_SQL = f"""
+SELECT station, count(*) AS rows, avg(aqi) AS aqi_mean, {", ".join(f"avg({c}) AS {c}_mean" for c in _Z)}
+FROM {_LABELLED} GROUP BY station
+"""
+
+LATEST_PER_STATION_SQL = f"""
+SELECT station, max(ts) AS ts,
+  {", ".join(f"arg_max({c}, ts) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in _Z + _ENC + ("aqi", "category"))}
+FROM {_LABELLED} GROUP BY station
+"""
