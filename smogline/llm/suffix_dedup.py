@@ -23,7 +23,7 @@ from smogline.llm.text import BYTE_VALUES, joined, mixed, text_bytes, window_has
 
 GRAM = 32
 BLOCK_BYTES = 8 << 20
-STRETCH = 1 << 20
+STRETCH = 1 << 17
 SEGMENTS, WINDOWS = 1, 2
 EARLIER, DIVERSE = 1, 2
 RESULT = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
@@ -38,6 +38,14 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:n], values[width - size : width - size + n])
 
 
+def _from_grams(grams: np.ndarray, gram: int, length: int) -> np.ndarray:
+    """Hash of every window from those of the grams that cover it, the last one overlapping."""
+    n, out = max(0, len(grams) - (length - gram)), grams
+    for at in [*range(gram, length - gram, gram), length - gram] if length > gram else []:
+        out = joined(out[:n], grams[at : at + n])
+    return out[:n]
+
+
 def _segments(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Windows that lie within one text, as (start, size, anchor hash, content hash) of their segments.
 
@@ -48,7 +56,8 @@ def _segments(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tu
     for first in range(0, max(0, len(data) - length + 1), STRETCH):
         part = BYTE_VALUES[data[first : first + STRETCH + length - 1]]
         n = len(part) - length + 1
-        grams, windows = mixed(window_hashes(part, gram)), window_hashes(part, length)
+        grams = mixed(window_hashes(part, gram))
+        windows = _from_grams(grams, gram, length)
         place = np.arange(len(grams), dtype=np.uint64)
         low = np.uint64((1 << 21) - 1)
         best = _smallest((grams & ~low) | place, length - gram + 1) & low
@@ -70,7 +79,7 @@ def _segments(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tu
         stop[:-1] = new[1:] | ~valid[1:]
         size = np.flatnonzero(stop & valid) - start + 1
         content = joined(windows[start], windows[start + size - 1]) + size.astype(np.uint64)
-        yield start + first, size, grams[best[start].astype(np.int64)], content
+        yield start + first, size, mixed(grams[best[start].astype(np.int64)]), content  # mixed: the smallest hashes would crowd the first buckets
 
 
 class _Block:
@@ -101,7 +110,8 @@ class _Block:
         for first in range(0, len(self.data), STRETCH):
             i, j = np.searchsorted(self.window, [first, first + STRETCH])
             if i < j:
-                hashes = window_hashes(BYTE_VALUES[self.data[first : first + STRETCH + self.length - 1]], self.length)
+                gram = min(GRAM, self.length)
+                hashes = _from_grams(mixed(window_hashes(BYTE_VALUES[self.data[first : first + STRETCH + self.length - 1]], gram)), gram, self.length)
                 key[i:j] = hashes[self.window[i:j] - first]
         self.window_key, self.window_second = mixed(key), anchor
         self.window_order, self.window_new = ex.first_rows(self.window_key, self.window_second)

@@ -104,13 +104,21 @@ def _power_table(kind: str, base: int, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
+class ByteSums:
+    """Running sums of a polynomial over the bytes, which give the hash of any stretch at once."""
+
+    def __init__(self, data: np.ndarray):
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(BYTE_VALUES[data] * _power_table("up", _BASE, len(data)), out=self.sums[1:])
+        self.shift = _power_table("down", pow(_BASE, -1, 1 << 64), len(data) + 1)
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[ends] - self.sums[starts]) * self.shift[starts] + (ends - starts).astype(np.uint64) * _FACTOR)
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One hash per word, from running sums of a polynomial over the bytes."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * _power_table("up", _BASE, len(data)), out=sums[1:])
-    shift = _power_table("down", pow(_BASE, -1, 1 << 64), len(data) + 1)
-    lengths = (ends - starts).astype(np.uint64)
-    return mixed((sums[ends] - sums[starts]) * shift[starts] + lengths * _FACTOR)
+    """One hash per word."""
+    return ByteSums(data).hashes(starts, ends)
 
 
 def stretches(offsets: np.ndarray, most: int = 1 << 20) -> Iterator[tuple[int, int]]:
