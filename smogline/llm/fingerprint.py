@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from smogline.session import work_dir
 
 #: Passages of a text that one set of tables holds, about, and the sizes of table that are tried.
-GROUP, SIZES = 6, (6, 12, 24)
+GROUP, SIZES = 8, (8, 16, 32)
 #: Cells per table of the fingerprint itself.
 CELLS = 4
-ROUNDS = 6
+ROUNDS = 4
 NO_ID = -(1 << 63)
 CELL = "struct<n:int,key:bigint,check:bigint>"
 
@@ -32,9 +32,14 @@ def passages(text: Column) -> Column:
     return F.array_distinct(F.transform(parts, lambda x: F.xxhash64(x)))
 
 
-def _enters(digest: Column, cell: Column, size: int) -> Column:
-    """Whether a passage belongs into a cell; cells of the three tables are numbered through."""
-    return F.pmod(F.call_function("shiftright", digest, (cell / size).cast("int") * 13 + 7), F.lit(size)) == cell % size
+def _places(size: int) -> Column:
+    """All cells of the three tables: a passage enters where its digest's bits under the mask equal ``slot``."""
+    bits = [(7 + 13 * number, slot) for number in range(3) for slot in range(size)]
+    return F.array(*(F.struct(F.lit(size - 1 << shift).cast("long").alias("mask"), F.lit(slot << shift).cast("long").alias("slot")) for shift, slot in bits))
+
+
+def _enters(digest: Column, place: Column) -> Column:
+    return digest.bitwiseAND(place["mask"]) == place["slot"]
 
 
 def _put(cell: Column, digest: Column, sign: Column) -> Column:
@@ -44,10 +49,7 @@ def _put(cell: Column, digest: Column, sign: Column) -> Column:
 def table(digests: Column, size: int) -> Column:
     """The 3 * ``size`` cells that hold these passages."""
     empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check"))
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(3 * size - 1)),
-        lambda cell: F.aggregate(F.filter(digests, lambda x: _enters(x, cell, size)), empty, lambda held, x: _put(held, x, F.lit(1))),
-    )
+    return F.transform(_places(size), lambda place: F.aggregate(F.filter(digests, lambda x: _enters(x, place)), empty, lambda held, x: _put(held, x, F.lit(1))))
 
 
 def subtracted(one: Column, two: Column) -> Column:
@@ -62,7 +64,7 @@ def differing(cells: Column, size: int) -> Column:
     start = F.struct(cells.alias("cells"), F.array().cast("array<struct<n:int,key:bigint>>").alias("found"))
 
     def take_out(state: Column, freed: Column) -> Column:
-        left = F.transform(state["cells"], lambda c, i: F.aggregate(F.filter(freed, lambda x: _enters(x["key"], i, size)), c, lambda held, x: _put(held, x["key"], -x["n"])))
+        left = F.zip_with(state["cells"], _places(size), lambda c, place: F.aggregate(F.filter(freed, lambda x: _enters(x["key"], place)), c, lambda held, x: _put(held, x["key"], -x["n"])))
         return F.struct(left.alias("cells"), F.concat(state["found"], freed).alias("found"))
 
     def peel(state: Column, _: Column) -> Column:
@@ -103,14 +105,14 @@ def fingerprint(digests: Column) -> Column:
     return F.lower(F.array_join(F.transform(table(digests, CELLS), lambda c: F.hex(c["key"])), "-"))
 
 
-def _next_documents(rows: DataFrame) -> DataFrame:
+def _next_documents(docs: DataFrame) -> DataFrame:
     """For each id, the next smaller one (for the smallest, the largest), as (``id`` of the next, ``to``, ``wanted``).
 
     Ids are dealt by range; only the ranges' ends are looked at together.
     """
-    spark = rows.sparkSession
+    spark = docs.sparkSession
     path = posixpath.join(work_dir(spark, "fingerprints"), "order")
-    sizes = rows.groupBy("id").agg(F.max(F.floor(F.length("text") / 3)).alias("wanted"))
+    sizes = docs.groupBy("id").agg(F.max(F.floor(F.length("text") / 3)).alias("wanted"))
     sizes.repartitionByRange("id").withColumn("part", F.spark_partition_id()).write.parquet(path)
     order = spark.read.parquet(path)
     tops = order.groupBy("part").agg(F.max("id").alias("top"))
@@ -131,14 +133,15 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     they are the next; null ids count as the smallest. Other columns of
     ``docs`` are not read.
     """
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).repartition("id")
-    following = rows.groupBy("id").agg(F.max("text").alias("text")).join(_next_documents(rows), "id")
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    rows = docs.repartition("id")  # both sides of the join below read this one exchange
+    following = rows.groupBy("id").agg(F.max("text").alias("text")).join(_next_documents(docs), "id")
     following = following.select(F.col("to").alias("id"), F.substring("text", F.lit(1), F.col("wanted").cast("int")).alias("start"), passages(F.col("text")).alias("next"))
     third = F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - third), F.substring("start", F.lit(1), third))
     both = rows.join(following, "id").withColumn("edited", edited).withColumns({"own": passages(F.col("text")), "changed": passages(F.col("edited"))})
     own, changed, after = (F.col(c) for c in ("own", "changed", "next"))
     return both.select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), "edited", fingerprint(own).alias("fingerprint"), fingerprint(changed).alias("edited_fingerprint"),
+        F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), F.length("text").cast("long").alias("n_chars"), "edited", fingerprint(own).alias("fingerprint"), fingerprint(changed).alias("edited_fingerprint"),
         likeness(own, changed).alias("near_edited"), likeness(own, after).alias("near_next"),
     )
