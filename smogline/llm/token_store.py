@@ -10,6 +10,7 @@ commits, retries and reads on any file system.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 from collections.abc import Iterator
 
@@ -20,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from smogline.llm.text import stretches, text_bytes
+from smogline.llm.text import LOWER, SPACED_WORDS, stretches, text_bytes, word_bounds, word_hashes
 from smogline.llm.wavelet import WaveletMatrix
-from smogline.llm.word_cache import WordCache
+from smogline.llm.word_cache import WordCache, repeated
 
 VOCABULARY = "word_bpe_49k.json"
-SHARD_TOKENS = 4 << 20
+SHARD_TOKENS, TEXT_BYTES = 4 << 20, 4 << 20
 #: part and number give the order of shards; ends are the documents' ends within the shard.
 SHARD = "part int, number int, length long, doc_id array<long>, ends array<long>, symbols array<int>, planes binary"
 
@@ -67,22 +68,42 @@ def _cache(path: str) -> WordCache:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
+
     def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)]
-        return np.array([i for ids in found for i in ids], np.int32), np.array([len(ids) for ids in found], np.int64)
+        found = [x.ids for x in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+        return np.fromiter(itertools.chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
 
     return WordCache(encode)
 
 
+#: Letters or digits and a run of these marks behind them are tokens of their own.
+MARKS = np.isin(np.arange(256), list(b".,;:!?%&*$#"))
+ALPHANUMERIC = np.isin(np.arange(256), list(b"0123456789abcdefghijklmnopqrstuvwxyz"))
+
+
+def _parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bounds of words, with marks at their ends apart: far fewer words are distinct then."""
+    starts, stops, _ = word_bounds(data, offsets, SPACED_WORDS)
+    cut = np.maximum.accumulate(np.where(MARKS[data], 0, np.arange(1, len(data) + 1)))[stops - 1] if len(stops) else stops
+    cut = cut[(cut > starts) & (cut < stops) & ALPHANUMERIC[data[cut - 1]]]
+    starts, stops = np.sort(np.concatenate([starts, cut])), np.sort(np.concatenate([stops, cut]))
+    return starts, stops, np.searchsorted(starts, offsets)
+
+
 def _encoded(parts: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Ids with end ids, the documents' ends and their ids, a stretch of texts at a time."""
     for part in parts:
         data, offsets = text_bytes(part["text"])
-        for first, last in stretches(offsets):
+        for first, last in stretches(offsets, TEXT_BYTES):
             # The vocabulary's words never span white space, so texts can be looked up word by word.
-            words = [data[offsets[i] : offsets[i + 1]].tobytes().split() for i in range(first, last)]
-            ids, counts = _cache(path)([w for own in words for w in own])
-            sizes = np.diff(np.concatenate([[0], np.cumsum(counts)])[np.cumsum([0, *map(len, words)])])
+            text = LOWER[data[offsets[first] : offsets[last]]]
+            starts, stops, words_at = _parts(text, offsets[first : last + 1] - offsets[first])
+            _, one, word = np.unique(word_hashes(text, starts, stops), return_index=True, return_inverse=True)
+            text = text.tobytes()
+            ids, counts = _cache(path)([text[i:j] for i, j in zip(starts[one].tolist(), stops[one].tolist(), strict=True)])
+            ids, counts = repeated(ids, np.cumsum(counts) - counts, counts, word)
+            sizes = np.diff(np.concatenate([[0], np.cumsum(counts)])[words_at])
             ends = np.cumsum(sizes + 1)
             out = np.full(ends[-1], end_id, np.int32)
             own = np.ones(len(out), bool)

@@ -62,7 +62,7 @@ class WaveletMatrix:
         for shift in range(depth - 1, -1, -1):
             bits = (values & (1 << shift)) != 0
             planes.append(BitPlane.of(bits))
-            values = np.concatenate([values[~bits], values[bits]])
+            values = np.concatenate([np.compress(~bits, values), np.compress(bits, values)])
         return cls(planes, len(values))
 
     @classmethod

@@ -9,6 +9,12 @@ import numpy as np
 Encode = Callable[[list], tuple[np.ndarray, np.ndarray]]
 
 
+def repeated(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of a sequence of words end to end, and how many each has, from the ids of the distinct words."""
+    counts = counts[words]
+    return ids[np.repeat(starts[words] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())], counts
+
+
 class WordCache:
     """Encodes each distinct word once; forgets all words when it holds more than ``most``.
 
@@ -16,7 +22,7 @@ class WordCache:
     many ids each word has.
     """
 
-    def __init__(self, encode: Encode, most: int = 400_000):
+    def __init__(self, encode: Encode, most: int = 1_500_000):
         self.encode, self.most = encode, most
         self._forget()
 
@@ -38,6 +44,4 @@ class WordCache:
             self.counts = np.concatenate([self.counts, counts])
             self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
         at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
-        counts = self.counts[at]
-        where = np.repeat(self.starts[at] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        return self.ids[where], counts
+        return repeated(self.ids, self.starts, self.counts, at)
