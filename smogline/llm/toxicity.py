@@ -21,7 +21,7 @@ FEATURE_BITS = 20
 #: Besides whole words, stems of so many bytes count, with the length of what follows them.
 STEMS = (4, 5, 6, 7, 8)
 LONGEST_ENDING = 7
-#: Features take part if toxic documents have them so much more often than by chance: times, standard deviations.
+#: Features take part if they raise the odds so many times and so many standard deviations above chance.
 COMMONER, DEVIATIONS = 3.0, 5.0
 SAMPLE_DOCS, SAMPLE_BYTES = 8000, 20_000
 STEPS, RATE, DECAY = 150, 0.15, 1e-4
@@ -58,7 +58,7 @@ def _telling(feature: np.ndarray, text: np.ndarray, labels: np.ndarray) -> np.nd
     label, feature = labels[pair >> FEATURE_BITS] > 0, pair & ((1 << FEATURE_BITS) - 1)
     toxic, all_ = np.bincount(feature[label], minlength=1 << FEATURE_BITS), np.bincount(feature, minlength=1 << FEATURE_BITS)
     share = np.mean(labels > 0)
-    return (toxic > COMMONER * share * all_) & (toxic - share * all_ > DEVIATIONS * np.sqrt(share * (1 - share) * all_))
+    return (toxic * (1 - share) > COMMONER * share * (all_ - toxic)) & (toxic - share * all_ > DEVIATIONS * np.sqrt(share * (1 - share) * all_))
 
 
 def fit(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
