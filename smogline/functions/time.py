@@ -21,14 +21,13 @@ MINUTE_FORMAT = "yyyy-MM-dd HH:mm"
 DAY_FORMAT = "yyyy-MM-dd"
 
 
-def parse_time(text: Column, fmt: str = MINUTE_FORMAT) -> Column:
-    """Text to a zoneless timestamp with an explicit format; text that does not match gives NULL."""
-    return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
-
-
 def format_time(ts: Column, fmt: str = MINUTE_FORMAT) -> Column:
-    """Timestamp or date to text."""
-    return F.date_format(ts, fmt)
+    """Zoneless timestamp to minute or day text.
+
+    Both formats are beginnings of the standard text. Formatting through an
+    instant would shift hours that the session zone's clock changes skip.
+    """
+    return F.substring(ts.cast("string"), 1, len(fmt))
 
 
 def epoch_micros(ts: Column) -> Column:

@@ -7,6 +7,8 @@ category as projections in the same generated-code stage.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from smogline.functions.index import index_category, overall_index, sub_index
 from smogline.operators.cleaning import valid_readings
 from smogline.operators.reshape import to_wide
 from smogline.operators.windows import period_means
+from smogline.session import work_dir
+from smogline.sources.files import materialize
 from smogline.sources.tables import read_raw_readings
 from smogline.standard import PERIODS, SUB_INDEX_COLUMNS, bands_for
 
@@ -48,13 +52,14 @@ def sub_indices_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return sub_indices(period_means_query(spark, data_dir))
 
 
-def air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly index and category per station, as the project defines it.
+def air_quality_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hourly index and category per station, as the project defines it, written as a table.
 
     Periods count rows, a mean between two bands scores 0, and a missing index
     gets the worst category.
     """
-    return index_from_raw(read_raw_readings(spark, data_dir))
+    path = posixpath.join(out_dir or work_dir(spark, "air_quality_index"), "index")
+    return materialize(index_from_raw(read_raw_readings(spark, data_dir)), path)
 
 
 def air_quality_index_corrected(spark: SparkSession, data_dir: str) -> DataFrame:

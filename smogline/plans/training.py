@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from smogline.operators.stations import latest_per_station
 from smogline.plans.features import labelled_from_raw
 from smogline.plans.stations import snapshot_from_labelled
 from smogline.session import checkpoint_root, work_dir
-from smogline.sources.files import export_json, materialize
+from smogline.sources.files import export_json, materialize, write_table
 from smogline.sources.tables import read_raw_readings, read_stations
 
 FAMILIES = {M.RANDOM_FOREST.name: M.RANDOM_FOREST, M.BOOSTED_TREES.name: M.BOOSTED_TREES}
@@ -50,20 +51,13 @@ def input_fingerprint(df: DataFrame) -> str:
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()
 
 
-def _search_key(family: M.Family, k: int, holdout: bool, seed: int, source: str) -> str:
-    text = repr((family.name, sorted(family.grid.items()), k, holdout, seed, source))
-    return hashlib.sha1(text.encode()).hexdigest()
-
-
-def _stored_search(spark: SparkSession, path: str, key: str) -> DataFrame | None:
-    """The stored candidate table of an identical earlier search, if its model is saved too."""
+def _fitted_on(spark: SparkSession, path: str) -> str | None:
+    """What the model saved at ``path`` was fitted on; None if no search has finished there."""
     try:
-        stored = spark.read.parquet(posixpath.join(path + "_input", "search_key")).first()
-        if stored is None or stored["key"] != key:
-            return None
-        M.load(path)
-        return spark.read.parquet(posixpath.join(path + "_input", "search"))
-    except Exception:  # nothing stored yet
+        return spark.read.parquet(posixpath.join(path + "_input", "source")).first()["source"]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -83,15 +77,9 @@ def train_family(
     split, so the 'test' rows stay unseen; without it, all rows, as the
     original protocol did. Returns the candidate table.
 
-    ``source`` identifies the input (see ``input_fingerprint``); when an
-    identical search over the same unchanged input was saved at ``path``,
-    its candidate table and model are reused instead of fitted again.
+    ``source`` identifies the input (see ``input_fingerprint``) and is kept
+    with the model, so that later jobs can tell whether it fits their data.
     """
-    key = _search_key(family, k, holdout, seed, source) if source else None
-    if key is not None:
-        stored = _stored_search(spark, path, key)
-        if stored is not None:
-            return stored
     folds = stratified_folds(labelled.select("ts", "station", "category"), "category", k)
     data = M.model_input(labelled.join(folds.select("ts", "station", "fold"), ["ts", "station"]))
     data = materialize(data, posixpath.join(path + "_input", "folds"))
@@ -104,10 +92,7 @@ def train_family(
         train = data
     M.save(M.fit(M.sized(train), family.build(best, seed)), path)
     table = materialize(M.search_table(spark, family, results), posixpath.join(path + "_input", "search"))
-    if key is not None:
-        spark.createDataFrame([(key,)], "key string").write.mode("overwrite").parquet(
-            posixpath.join(path + "_input", "search_key")
-        )
+    write_table(spark.createDataFrame([(source or "",)], "source string"), posixpath.join(path + "_input", "source"))
     return table
 
 
@@ -130,13 +115,14 @@ def boosted_trees_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_model(spark: SparkSession, data_dir: str, family: str):
-    """The family's saved model for this data, searching and saving it first if absent."""
+    """The family's saved model for this data, searching and saving it first if there is none."""
     path = model_path(spark, data_dir, family)
-    try:
-        return M.load(path)
-    except Exception:  # not saved yet: run the search, which saves it
+    fitted_on = _fitted_on(spark, path)
+    if fitted_on is None:
         _search(spark, data_dir, family)
-        return M.load(path)
+    elif fitted_on != input_fingerprint(read_raw_readings(spark, data_dir)):
+        raise ValueError(f"the {family} model of {data_dir} was fitted on other readings; run its search again")
+    return M.load(path)
 
 
 def _predictions(spark: SparkSession, data_dir: str, family: str) -> DataFrame:

@@ -16,6 +16,8 @@ from smogline.functions.time import MINUTE_FORMAT, format_time
 # Header of the raw CSV in the source's layout, and the declared schema it is read back with.
 CSV_HEADER = ("fecha_hora", "estacion", "contaminante", "valor")
 CSV_TIME_FORMAT = MINUTE_FORMAT
+# What the reader takes for NULL beside an empty field; quoted empty text then stays text.
+NO_VALUE = "\x01"
 CSV_SCHEMA = StructType([
     StructField("fecha_hora", TimestampNTZType()),
     StructField("estacion", StringType()),
@@ -69,6 +71,7 @@ def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
     df = (
         spark.read.schema(CSV_SCHEMA)
         .option("header", True)
+        .option("nullValue", NO_VALUE)
         .option("timestampNTZFormat", CSV_TIME_FORMAT)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

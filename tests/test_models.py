@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import dataclasses
-import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from smogline.ml import models as M
+from smogline.plans import training
 from smogline.plans.features import labelled_from_raw
 from smogline.plans.training import train_family
 from smogline.sources.tables import read_raw_readings
@@ -31,8 +32,9 @@ def test_small_forest_search_saves_a_model_that_beats_the_majority(spark, small_
     assert {r.prediction for r in first} <= set(range(5))
     accuracy = sum(r.label == r.prediction for r in first) / len(first)
     assert accuracy > top_share
-    # The same search over the same input is reused, not fitted again.
-    start = time.perf_counter()
-    again_table = train_family(spark, labelled, family, path, k=2, source="fixed input").collect()
-    assert sorted(map(repr, again_table)) == sorted(map(repr, table))
-    assert time.perf_counter() - start < 30
+
+
+def test_a_model_fitted_on_other_readings_is_rejected(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(training, "_fitted_on", lambda *_: "other readings")
+    with pytest.raises(ValueError, match="run its search again"):
+        training.saved_model(spark, small_dir, M.RANDOM_FOREST.name)

@@ -20,7 +20,7 @@ def _plan(df) -> str:
 
 
 QUERIES = {
-    "air_quality_index": index.air_quality_index,
+    "air_quality_index": lambda s, d: index.index_from_raw(read_raw_readings(s, d)),
     "build_labelled_features": lambda s, d: features.features_from_raw(read_raw_readings(s, d)),
     "drop_outliers": profiles.drop_outliers_query,
     "daily_means": profiles.daily_means_query,

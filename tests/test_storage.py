@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from builders import raw
-from smogline.plans.storage import export_by_day
+from smogline.plans.storage import export_by_day, upsert_refetched_readings
 from smogline.sources.files import read_readings_csv, write_readings_csv
 from smogline.streaming.store import DayTable
 
@@ -24,7 +24,7 @@ def test_csv_round_trip_keeps_text_and_turns_nan_into_null(spark, scratch_dir):
     # Made-up station and channel names with commas, quotes, spaces and accents.
     df = raw(spark, [
         (0, "a,b", 'say "hi"', 1.5), (1, "villa", "PM10 ", float("nan")), (2, "villa", "Radiación Solar", None),
-        (3, "villa", "PM₂.₅", -9999.0),
+        (3, "villa", "PM₂.₅", -9999.0), (4, "", "CO", 2.0),
     ])
     for compression in (None, "gzip"):
         path = posixpath.join(scratch_dir, f"csv_{compression}")
@@ -36,6 +36,25 @@ def test_csv_round_trip_keeps_text_and_turns_nan_into_null(spark, scratch_dir):
     assert header == "fecha_hora,estacion,contaminante,valor"
 
 
+def test_csv_keeps_hours_that_a_clock_change_skips(spark, scratch_dir):
+    df = raw(spark, [(datetime(2024, 3, 10, hour), "villa", "CO", 1.0) for hour in (2, 3)])
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        write_readings_csv(df, posixpath.join(scratch_dir, "zone"))
+        assert {r.ts.hour for r in read_readings_csv(spark, posixpath.join(scratch_dir, "zone")).collect()} == {2, 3}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_readings_merge_into_the_table_of_the_run_before(spark, small_dir, odd_dir, scratch_dir):
+    first, second = (posixpath.join(scratch_dir, name) for name in ("first", "second"))
+    before = upsert_refetched_readings(spark, small_dir, first)
+    after = upsert_refetched_readings(spark, odd_dir, second, current_dir=first)
+    keys = ["ts", "station", "variable"]
+    assert after.count() == after.select(*keys).distinct().count()
+    assert before.join(after, keys, "left_anti").count() == 0
+
+
 def test_day_export_overwrites_and_reads_single_days(spark, scratch_dir):
     # A dynamic-overwrite merge earlier in the session must not leak into the export.
     table = DayTable(spark, posixpath.join(scratch_dir, "days"), "station string, ts timestamp_ntz, day date")
