@@ -92,8 +92,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data in every document, as counts per kind and places."""
-    out = personal_data(_table(spark, data_dir, "documents"))
+    """Personal data in every document: counts and a digest of plain identifiers, and the places of all, disguised ones too."""
+    out = personal_data(_table(spark, data_dir, "documents")).withColumn("base", F.filter("spans", lambda x: x["plain"]))
     places = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
-    count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
-    return out.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in KINDS), F.sha2(places(F.filter("spans", lambda x: x["plain"])).cast("binary"), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+    count = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long")
+    return out.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in KINDS), F.sha2(places(F.col("base")).cast("binary"), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
