@@ -22,10 +22,10 @@ FEATURE_BITS = 20
 STEMS = (4, 5, 6, 7, 8)
 LONGEST_ENDING = 7
 #: Features take part if they raise the odds so many times and so many standard deviations above chance.
-COMMONER, DEVIATIONS = 3.0, 5.0
+COMMONER, DEVIATIONS = 3.0, 7.0
 SAMPLE_DOCS, SAMPLE_BYTES = 8000, 20_000
 STEPS, RATE, DECAY = 150, 0.15, 1e-4
-PRIOR = -7.0
+PRIOR = -9.0
 #: A sentence ends behind any of these bytes.
 SENTENCE_END = np.isin(np.arange(256), list(b".!?\n"))
 RESULT = "score double, sentences array<struct<start:int,end:int,score:double>>"
