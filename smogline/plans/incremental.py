@@ -9,8 +9,9 @@ recomputed from the first new hour on, using the stored hours from a short
 lookback before it (widened only when an outage puts the preceding rows
 further back), and those rows replace the old ones in the day partitions
 they fall in.
-The cutoff is recorded last: a run stopped before that point is simply run
-again with the same cutoff and gives the same table.
+A run's cutoff is noted before it merges anything and recorded as done last. A
+run stopped in between is finished first by the next one, whatever its cutoff,
+so no row is merged twice.
 """
 
 from __future__ import annotations
@@ -55,18 +56,29 @@ class IndexRefresher:
         self.wide = DayTable(spark, posixpath.join(root, "wide_partials"), WIDE_PARTIALS)
         self.index = DayTable(spark, posixpath.join(root, "index"), INDEX_SCHEMA)
         self.log = SnapshotTable(spark, posixpath.join(root, "cutoffs"), CUTOFF_SCHEMA)
+        self.begun = SnapshotTable(spark, posixpath.join(root, "begun"), CUTOFF_SCHEMA)
         self.first_hours = SnapshotTable(spark, posixpath.join(root, "first_hours"), FIRST_HOURS_SCHEMA)
 
     def last_cutoff(self):
-        rows = self.log.read().collect()
+        return self._newest(self.log)
+
+    def _newest(self, table: SnapshotTable):
+        rows = table.read().collect()
         return rows[0]["cutoff"] if rows else None
 
     def run(self, raw: DataFrame, cutoff) -> None:
-        """Bring the stored index up to ``cutoff``."""
-        previous = self.last_cutoff()
-        if previous is not None and cutoff <= previous:
-            return
+        """Bring the stored index up to ``cutoff``, after finishing a run that was stopped."""
+        done, begun = self.last_cutoff(), self._newest(self.begun)
+        if begun is not None and (done is None or begun > done):
+            self._advance(raw, done, begun)
+            done = begun
+        if done is None or cutoff > done:
+            self._advance(raw, done, cutoff)
+
+    def _advance(self, raw: DataFrame, previous, cutoff) -> None:
         run_id = (cutoff - EPOCH) // datetime.timedelta(microseconds=1)
+        reached = self.spark.createDataFrame([(cutoff,)], CUTOFF_SCHEMA)
+        self.begun.write(reached, run_id)
         arrived = raw.where(F.col("fetched_at") <= ntz_literal(cutoff))
         if previous is not None:
             arrived = arrived.where(F.col("fetched_at") > ntz_literal(previous))
@@ -78,7 +90,7 @@ class IndexRefresher:
             ).groupBy("station").agg(F.min("first_ts").alias("first_ts"))
             self.first_hours.write(firsts, run_id)
             self._rescore(new)
-        self.log.write(self.spark.createDataFrame([(cutoff,)], CUTOFF_SCHEMA), run_id)
+        self.log.write(reached, run_id)
 
     def _context_hours(self, starts: DataFrame) -> DataFrame:
         """Stored hours of the touched stations from far enough back to score their new hours.

@@ -58,13 +58,12 @@ class DayTable:
         self._overwrite_days(staged)
         return days
 
-
     def _overwrite_days(self, staged: str) -> None:
         # Dynamic overwrite for this write only: replace the days present in
         # the staged rows and leave every other day partition as it is.
         (
             self.spark.read.parquet(staged)
-            .repartition("day")
+            .hint("rebalance", F.col("day"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")

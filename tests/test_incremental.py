@@ -110,6 +110,25 @@ def test_incremental_refresh_equals_recompute_after_each_run(spark, small_dir, t
     assert sorted(_rows(refresher.read(), cols)) == before
 
 
+def test_refresh_finishes_a_stopped_run_before_a_later_cutoff(spark, small_dir, tmp_path, monkeypatch):
+    raw = read_raw_readings(spark, small_dir)
+    cutoffs = [r[0] for r in raw.select("fetched_at").distinct().orderBy("fetched_at").collect()]
+    stopped = IndexRefresher(spark, str(tmp_path / "stopped"))
+
+    def stop(rows, version):
+        raise RuntimeError("stopped before the cutoff was recorded")
+
+    stopped.run(raw, cutoffs[len(cutoffs) // 4])
+    monkeypatch.setattr(stopped.log, "write", stop)
+    with pytest.raises(RuntimeError):
+        stopped.run(raw, cutoffs[len(cutoffs) // 2])
+    again = IndexRefresher(spark, str(tmp_path / "stopped"))
+    again.run(raw, cutoffs[-1])
+    cols = ["ts", "station", "aqi", "category"]
+    ok, msg = same_rows(_rows(again.read(), cols), _rows(index_from_raw(raw.where(F.col("fetched_at").isNotNull())), cols))
+    assert ok, msg
+
+
 def test_page_store_ingests_each_page_once(spark, small_dir, tmp_path):
     pages = read_report_pages(spark, small_dir)
     store = PageStore(spark, str(tmp_path / "pages"))
