@@ -96,22 +96,28 @@ def train_family(
     return table
 
 
-def _search(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
+def _search(spark: SparkSession, data_dir: str, family: str, holdout: bool = True) -> DataFrame:
     raw = read_raw_readings(spark, data_dir)
     return train_family(
         spark, labelled_from_raw(raw), FAMILIES[family], model_path(spark, data_dir, family),
-        source=input_fingerprint(raw),
+        holdout=holdout, source=input_fingerprint(raw),
     )
 
 
-def random_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune, refit and save the forest; return one row per candidate."""
-    return _search(spark, data_dir, M.RANDOM_FOREST.name)
+def random_forest_grid_search(spark: SparkSession, data_dir: str, holdout: bool = True) -> DataFrame:
+    """Tune, refit and save the forest; return one row per candidate.
+
+    Without ``holdout`` the refit also learns from the test rows.
+    """
+    return _search(spark, data_dir, M.RANDOM_FOREST.name, holdout)
 
 
-def boosted_trees_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune, refit and save the boosted trees; return one row per candidate."""
-    return _search(spark, data_dir, M.BOOSTED_TREES.name)
+def boosted_trees_grid_search(spark: SparkSession, data_dir: str, holdout: bool = True) -> DataFrame:
+    """Tune, refit and save the boosted trees; return one row per candidate.
+
+    Without ``holdout`` the refit also learns from the test rows.
+    """
+    return _search(spark, data_dir, M.BOOSTED_TREES.name, holdout)
 
 
 def saved_model(spark: SparkSession, data_dir: str, family: str):
@@ -140,16 +146,18 @@ def boosted_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(spark, data_dir, M.BOOSTED_TREES.name)
 
 
-def evaluate_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score both saved models on the stratified test rows.
+def evaluate_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, holdout: bool = True) -> DataFrame:
+    """Score both saved models on the stratified test rows, or without ``holdout`` on all labelled rows.
 
     Writes a 25-cell confusion matrix and a class report per model; returns
     one row of headline metrics per model with its number of test rows.
     """
     out_dir = out_dir or work_dir(spark, "evaluate_models")
     labelled = _labelled(spark, data_dir)
-    split = stratified_split(labelled.select("ts", "station", "category"), "category")
-    test = labelled.join(split.where(F.col("split") == "test").select("ts", "station"), ["ts", "station"], "left_semi")
+    test = labelled
+    if holdout:
+        split = stratified_split(labelled.select("ts", "station", "category"), "category")
+        test = labelled.join(split.where(F.col("split") == "test").select("ts", "station"), ["ts", "station"], "left_semi")
     test = materialize(M.model_input(test), posixpath.join(out_dir, "test_rows"))
     scored = None
     for family in FAMILIES:
@@ -162,7 +170,7 @@ def evaluate_models(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return metrics.compare_models(scored).join(counts, "model")
 
 
-def model_training_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def model_training_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, holdout: bool = True) -> DataFrame:
     """The training job: index, labels, both searches, saved models and the labelled table.
 
     Writes the labelled table and the category counts; returns every
@@ -176,7 +184,7 @@ def model_training_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     materialize(counts, posixpath.join(out_dir, "category_counts"))
     tables = []
     for name, family in FAMILIES.items():
-        table = train_family(spark, labelled, family, model_path(spark, data_dir, name), source=source)
+        table = train_family(spark, labelled, family, model_path(spark, data_dir, name), holdout=holdout, source=source)
         params = F.concat_ws(", ", *[F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("None")))
                                      for c, _ in family.columns])
         tables.append(table.select(F.lit(name).alias("family"), params.alias("params"), "mean_f1", "is_best"))

@@ -11,7 +11,7 @@ from smogline.ml import models as M
 from smogline.plans import training
 from smogline.plans.features import labelled_from_raw
 from smogline.plans.training import train_family
-from smogline.sources.tables import read_raw_readings
+from smogline.sources.tables import read_raw_readings, read_stations
 
 
 def test_small_forest_search_saves_a_model_that_beats_the_majority(spark, small_dir, tmp_path):
@@ -38,3 +38,19 @@ def test_a_model_fitted_on_other_readings_is_rejected(spark, small_dir, monkeypa
     monkeypatch.setattr(training, "_fitted_on", lambda *_: "other readings")
     with pytest.raises(ValueError, match="run its search again"):
         training.saved_model(spark, small_dir, M.RANDOM_FOREST.name)
+
+
+def test_model_jobs_with_and_without_held_out_rows(spark, small_dir, tmp_path, monkeypatch):
+    small = dataclasses.replace(M.RANDOM_FOREST, grid={"num_trees": (5,), "max_depth": (4,), "min_split": (2,)})
+    monkeypatch.setattr(training, "FAMILIES", {small.name: small})
+    monkeypatch.setattr(training, "model_path", lambda spark, data_dir, family: str(tmp_path / family))
+    labelled = training._labelled(spark, small_dir)
+    n = labelled.count()
+    registered = labelled.join(read_stations(spark, small_dir), "station", "left_semi").select("station").distinct()
+    everything = training.evaluate_models(spark, small_dir, str(tmp_path / "all"), holdout=False).collect()
+    held_out = training.evaluate_models(spark, small_dir, str(tmp_path / "test")).collect()
+    assert [(r.model, r.test_rows) for r in everything] == [(small.name, n)]
+    assert abs(held_out[0].test_rows - n / 5) < 5
+    assert training.forest_predictions(spark, small_dir).count() == n
+    snapshot = training.station_snapshot(spark, small_dir, str(tmp_path / "snapshot")).collect()
+    assert {r.station for r in snapshot} == {r.station for r in registered.collect()}
