@@ -1,8 +1,10 @@
 """Toxicity by multiple-instance learning: documents carry the labels, sentences get the scores.
 
-A sentence's probability is logistic in its words. A document is toxic unless
-all its sentences are harmless, so its probability is their noisy-or. Fitting it
-to document labels teaches the weights which sentences are to blame.
+A sentence's probability is logistic in its telling words. A document is toxic
+unless all its sentences are harmless, so its probability is their noisy-or.
+Fitting it to document labels teaches the weights which sentences are to blame.
+Sentences add only what their words raise above the probability of a sentence
+without telling words, so that a clean text may be of any length.
 """
 
 from __future__ import annotations
@@ -76,6 +78,8 @@ def fit(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     telling = np.logical_or.reduce([_telling(np.concatenate([x[0][k] for x in parts]), text[np.concatenate([x[1] for x in parts])], labels) for k in range(len(STEMS) + 1)])
     chosen = [telling[x[0]] for x in parts]
     sentence = np.concatenate([np.broadcast_to(x[1], x[0].shape)[c] for x, c in zip(parts, chosen, strict=True)])
+    told, sentence = np.unique(sentence, return_inverse=True)
+    text = text[told]
     names, feature = np.unique(np.concatenate([x[0][c] for x, c in zip(parts, chosen, strict=True)]), return_inverse=True)
     weight, toxic = np.zeros(len(names)), labels[text] > 0
     for step in range(1, STEPS + 1):
@@ -98,7 +102,7 @@ def score_texts(texts: pa.Array, weights: np.ndarray) -> dict[str, pa.Array]:
     for first, last in stretches(offsets):
         at = offsets[first : last + 1] - offsets[first]
         feature, sentence, text, begin = _words(data[offsets[first] : offsets[last]], at)
-        z = _softplus(PRIOR + np.bincount(sentence, weights[feature].sum(axis=0), len(text)))
+        z = np.maximum(_softplus(PRIOR + np.bincount(sentence, weights[feature].sum(axis=0), len(text))) - _softplus(PRIOR), 0.0)
         scores.append(-np.expm1(-np.bincount(text, z, last - first)))
         told = np.flatnonzero(z >= np.log(2))
         counts.append(np.bincount(text[told], minlength=last - first))

@@ -148,6 +148,9 @@ def test_classifiers_learn_from_labels(spark):
     blamed = toxicity_scores(table, labels).where("doc_id = 3").first().sentences
     assert "blargh" in rows[3][1].encode()[blamed[0].start : blamed[0].end].decode()
     assert toxicity_scores(table, labels.limit(0)).agg(F.max("score")).first()[0] < 0.5
+    clean = spark.createDataFrame([(1000, _sentences(rng, 50_000)), (1001, "Alpha beta. " * 10_000), (1002, "\n" * 10_000)], "doc_id long, text string")
+    scores = toxicity_scores(table.select("doc_id", "text").union(clean), labels).where("doc_id >= 1000").collect()
+    assert len(scores) == 3 and max(row.score for row in scores) < 0.01
 
 
 def test_benchmark_passages(spark, docs, texts):
