@@ -146,7 +146,10 @@ def _pieces(text: str) -> list[tuple[int, int, str]]:
 
 
 def find_personal_data(text: str) -> list[tuple[str, int, int, bool]]:
-    """Kind, start and end of all identifiers, and whether they stand there plainly, in order of start and kind."""
+    """Kind, start and end of all identifiers, and whether they stand there plainly, in order of start and kind.
+
+    Where a part of a disguised identifier looks like a plain one, both are given.
+    """
     plain = {kind: list(find(text)) for kind, find in FINDERS.items()}
     found = [(kind, *span, True) for kind, spans in plain.items() for span in spans]
     letters = text if text.isascii() or not LOOKS_LIKE.search(text) else text.translate(LOOK_ALIKES)
@@ -159,7 +162,7 @@ def find_personal_data(text: str) -> list[tuple[str, int, int, bool]]:
         for kind, find in FINDERS.items():
             for span in find(rewritten.text):
                 source = rewritten.span(*span)
-                if source and all(source[1] <= a or b <= source[0] for a, b in plain[kind]):
+                if source and source not in plain[kind]:
                     found.append((kind, *source, False))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
@@ -180,7 +183,7 @@ def personal_data(docs: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with each identifier replaced by its kind in angle brackets; of overlapping ones the first counts."""
+    """The text with each identifier replaced by its kind in angle brackets; overlapping ones go together, under the first one's kind."""
     start = F.struct(F.lit(0).alias("reach"), F.lit("").alias("out"))
 
     def put(s: Column, x: Column) -> Column:

@@ -196,7 +196,9 @@ def test_fingerprints_tell_shared_passages(docs, texts):
         ("joe (at) example [dot] com", [("email", "joe (at) example [dot] com", False)]),
         ("joe at example dot com", [("email", "joe at example dot com", False)]),
         ("look at example.com, at the dot of it", []),
-        ("jоe@example.org", [("email", "jоe@example.org", False)]) if False else ("1.2.3.4 and 1.2.3.400", [("ip", "1.2.3.4", True)]),
+        ("jоe@example.org", [("email", "jоe@example.org", False), ("email", "e@example.org", True)]),
+        ("joe@mail.example.оrg.uk", [("email", "joe@mail.example", True), ("email", "joe@mail.example.оrg.uk", False)]),
+        ("1.2.3.4 and 1.2.3.400", [("ip", "1.2.3.4", True)]),
         ("4111 1111 1111 1111, 4111 1111 1111 1112", [("card", "4111 1111 1111 1111", True)]),
         ("plus three four six one two three four five six seven", [("phone", "plus three four six one two three four five six seven", False)]),
     ],
@@ -206,9 +208,9 @@ def test_personal_data(text, found):
 
 
 def test_masked_text(spark):
-    rows = spark.createDataFrame([(1, "é joe@example.org!", "a"), (2, None, "b")], "doc_id long, text string, spans string")
+    rows = spark.createDataFrame([(1, "é joe@example.org!", "a"), (2, None, "b"), (3, "to jоe@example.org, joe@mail.example.оrg.uk.", "c")], "doc_id long, text string, spans string")
     out = personal_data(rows, ["text", "spans"]).select("doc_id", masked(F.col("row.text"), F.col("spans")).alias("text"))
-    assert {tuple(row) for row in out.collect()} == {(1, "é <email>!"), (2, None)}
+    assert {tuple(row) for row in out.collect()} == {(1, "é <email>!"), (2, None), (3, "to <email>, <email>.")}
 
 
 def test_empty_tables(spark, docs):
