@@ -41,11 +41,20 @@ cero uno dos tres cuatro cinco seis siete ocho nueve
 zéro un deux trois quatre cinq six sept huit neuf
 null eins zwei drei vier fünf sechs sieben acht neun"""
 DIGITS = {word: str(i) for line in DIGIT_WORDS.splitlines() for i, word in enumerate(line.split())} | {"oh": "0", "plus": "+"}
-_DIGIT = "|".join(sorted(DIGITS.keys() - {"plus"}, key=len, reverse=True))
-SPELLED = re.compile(rf"\b(?:plus[\s-]+)?(?:{_DIGIT})(?:[\s,-]+(?:{_DIGIT}|[0-9]+)\b){{4,}}", re.IGNORECASE)
-SPELLED_PART = re.compile(rf"{_DIGIT}|plus|[0-9]", re.IGNORECASE)
-
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
+_DIGIT = "|".join(sorted(DIGITS, key=len, reverse=True))
+#: Numbers and spelled digits in a row, in small letters. The end of a sentence parts them.
+UNIT = re.compile(rf"\b(?:{_DIGIT})\b|[0-9]+")
+_GAP = rf"(?:{_DOT}|[\s,()-]+|\.)"
+NUMBERS = re.compile(rf"(?:\b(?:{_DIGIT})\b|(?<![0-9])[0-9]+)(?:{_GAP}(?:(?:{_DIGIT})\b|[0-9]+))+")
+DOT, SPACE = re.compile(_DOT), re.compile(r"[\s,-]+")
+#: Fewer digits make no identifier.
+FEWEST_DIGITS = 4
+#: Digits that are also articles or exclamations. Alone beside a number that is whole without them, they are words.
+ARTICLE_BEHIND = re.compile(r"(?<=[0-9])[\s,()-]+(?:one|uno?|oh)$", re.IGNORECASE)
+ARTICLE_BEFORE = re.compile(r"^(?:one|uno?|oh)[\s,()-]+(?=[0-9])", re.IGNORECASE)
+WHOLE_PHONE = 11
+
 _AT = r"(?:\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+|\s*@\s*)"
 _NAME = r"[A-Za-z0-9_%+-]+"
 #: An address with a bracketed "at", or with an "at" of any kind and a disguised dot behind it.
@@ -130,6 +139,38 @@ class _Rewritten:
         return first, last
 
 
+def _number_pieces(text: str) -> Iterator[tuple[int, int, str]]:
+    """Spelled digits and disguised dots among numbers; digits that are named one by one are joined."""
+    for match in NUMBERS.finditer(text):
+        if match.group().replace(".", "").isdecimal():
+            continue
+        units = list(UNIT.finditer(text, *match.span()))
+        if sum(1 if m.group() in DIGITS else len(m.group()) for m in units) < FEWEST_DIGITS:
+            continue
+        before = None
+        for m in units:
+            spelled = m.group() in DIGITS
+            if before:
+                gap, near = text[before.end() : m.start()], spelled or before.group() in DIGITS
+                if DOT.fullmatch(gap):
+                    yield before.end(), m.start(), "."
+                elif near and SPACE.fullmatch(gap):
+                    single = (spelled or len(m.group()) == 1) and (before.group() in DIGITS or len(before.group()) == 1)
+                    yield before.end(), m.start(), "" if single or before.group() == "plus" else " "
+            if spelled:
+                yield m.start(), m.end(), DIGITS[m.group()]
+            before = m
+
+
+def _without_article(kind: str, source: str, new: str) -> tuple[int, int]:
+    """Characters to leave out at both ends of an identifier's source, for an article that reads as a digit."""
+    behind, before = ARTICLE_BEHIND.search(source), ARTICLE_BEFORE.search(source)
+    for match, rest in ((behind, new[:-1].rstrip(" ")), (before, new[1:].lstrip(" "))):
+        if match and list(FINDERS[kind](rest)) == [(0, len(rest))] and (kind != "phone" or sum(map(str.isdigit, rest)) >= WHOLE_PHONE):
+            return (0, len(match.group())) if match is behind else (len(match.group()), 0)
+    return 0, 0
+
+
 def _pieces(text: str) -> list[tuple[int, int, str]]:
     """Disguised parts of a text whose look-alike letters are already plain."""
     found = []
@@ -137,10 +178,7 @@ def _pieces(text: str) -> list[tuple[int, int, str]]:
         for match in DISGUISED.finditer(text):
             if re.split(r"\W+", match.group())[-1].lower() in TOP_LEVELS:
                 found += [(m.start(), m.end(), "." if m["dot"] else "@") for m in DISGUISED_PART.finditer(text, *match.span())]
-    for match in SPELLED.finditer(text):
-        parts = list(SPELLED_PART.finditer(text, *match.span()))
-        ends = [*(m.start() for m in parts[1:]), match.end()]
-        found += [(m.start(), end, DIGITS.get(m.group().lower(), m.group())) for m, end in zip(parts, ends, strict=True)]
+    found += _number_pieces(text.replace("İ", "i").lower())
     found.sort()
     return [x for i, x in enumerate(found) if i == 0 or x[0] >= found[i - 1][1]]
 
@@ -161,9 +199,11 @@ def find_personal_data(text: str) -> list[tuple[str, int, int, bool]]:
         rewritten = _Rewritten(letters, pieces)
         for kind, find in FINDERS.items():
             for span in find(rewritten.text):
-                source = rewritten.span(*span)
-                if source and source not in plain[kind]:
-                    found.append((kind, *source, False))
+                if source := rewritten.span(*span):
+                    first, last = _without_article(kind, letters[slice(*source)], rewritten.text[slice(*span)])
+                    source = source[0] + first, source[1] - last
+                    if source not in plain[kind]:
+                        found.append((kind, *source, False))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 

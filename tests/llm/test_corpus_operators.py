@@ -200,6 +200,14 @@ def test_fingerprints_tell_shared_passages(docs, texts):
         ("joe@mail.example.оrg.uk", [("email", "joe@mail.example", True), ("email", "joe@mail.example.оrg.uk", False)]),
         ("1.2.3.4 and 1.2.3.400", [("ip", "1.2.3.4", True)]),
         ("4111 1111 1111 1111, 4111 1111 1111 1112", [("card", "4111 1111 1111 1111", True)]),
+        ("at 192[.]168[.]1[.]20 now", [("ip", "192[.]168[.]1[.]20", False)]),
+        ("192 dot 168 dot 1 dot 20", [("ip", "192 dot 168 dot 1 dot 20", False)]),
+        ("One nine two dot one 6 eight dot one dot two zero", [("ip", "One nine two dot one 6 eight dot one dot two zero", False)]),
+        ("+1 202 555 one two three four", [("phone", "+1 202 555 one two three four", False)]),
+        ("+1 202 five 55 1234", [("phone", "+1 202 five 55 1234", False)]),
+        ("4111 1111 one one one one 1111", [("card", "4111 1111 one one one one 1111", False)]),
+        ("1.2.3.4 un, +1 (202) 555-1234 un ami. Six", [("ip", "1.2.3.4", True), ("phone", "+1 (202) 555-1234", True)]),
+        ("un 4111111111111111, 1 dot 2 dot 3 dot 4 one", [("card", "4111111111111111", True), ("ip", "1 dot 2 dot 3 dot 4", False)]),
         ("plus three four six one two three four five six seven", [("phone", "plus three four six one two three four five six seven", False)]),
     ],
 )
