@@ -63,9 +63,17 @@ DISGUISED = re.compile(
     re.IGNORECASE,
 )
 DISGUISED_PART = re.compile(rf"(?P<dot>{_DOT})|(?P<at>{_AT})", re.IGNORECASE)
-#: A disguised address ends in one of these.
-TOP_LEVELS = frozenset("com org net edu gov info biz io ai co uk us eu de fr es it ch at".split())
-HINT = re.compile(r"[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]|\sdot\s", re.IGNORECASE)
+#: With bare words for "at" and "dot", an address ends in one of these: common and country domains that aren't everyday words.
+TOP_LEVELS = frozenset(
+    """com org net edu gov mil int info biz io ai dev app xyz
+    ac ad ae af ag al ao aq ar at au aw ax az ba bb bd bf bg bh bi bj bm bn bo br bs bt bw bz ca cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz
+    de dj dk dm dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu ie il im iq ir it
+    je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx mz
+    na nc ne nf ng ni nl np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn sr ss st sv sx sy sz
+    tc td tf tg th tj tk tl tm tn tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw""".split()
+)
+BRACKETED = re.compile(r"[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]", re.IGNORECASE)
+HINT = re.compile(rf"{BRACKETED.pattern}|\sdot\s", re.IGNORECASE)
 
 Span = tuple[int, int]
 
@@ -176,7 +184,7 @@ def _pieces(text: str) -> list[tuple[int, int, str]]:
     found = []
     if HINT.search(text):
         for match in DISGUISED.finditer(text):
-            if re.split(r"\W+", match.group())[-1].lower() in TOP_LEVELS:
+            if BRACKETED.search(match.group()) or re.split(r"\W+", match.group())[-1].lower() in TOP_LEVELS:
                 found += [(m.start(), m.end(), "." if m["dot"] else "@") for m in DISGUISED_PART.finditer(text, *match.span())]
     found += _number_pieces(text.replace("İ", "i").lower())
     found.sort()

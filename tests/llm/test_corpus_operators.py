@@ -195,6 +195,10 @@ def test_fingerprints_tell_shared_passages(docs, texts):
         ("a joe.doe@example.org b", [("email", "joe.doe@example.org", True)]),
         ("joe (at) example [dot] com", [("email", "joe (at) example [dot] com", False)]),
         ("joe at example dot com", [("email", "joe at example dot com", False)]),
+        ("joe (at) firma (dot) nl", [("email", "joe (at) firma (dot) nl", False)]),
+        ("joe[at]firma.museum or joe@firma[.]dev", [("email", "joe[at]firma.museum", False), ("email", "joe@firma[.]dev", False)]),
+        ("joe at firma dot com dot br", [("email", "joe at firma dot com dot br", False)]),
+        ("look at the dot in the middle", []),
         ("look at example.com, at the dot of it", []),
         ("jоe@example.org", [("email", "jоe@example.org", False), ("email", "e@example.org", True)]),
         ("joe@mail.example.оrg.uk", [("email", "joe@mail.example", True), ("email", "joe@mail.example.оrg.uk", False)]),
