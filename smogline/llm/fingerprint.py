@@ -1,6 +1,7 @@
 """Document fingerprints that tell how much two versions of a text share.
 
-A text's passages (lines, cut behind sentence ends) are hashed into the cells of
+A text's passages (lines, cut behind sentence ends and certain pairs of bytes, so
+that a change leaves the rest of a long sentence alone) are hashed into the cells of
 an invertible Bloom lookup table: each passage enters one cell of each of three
 tables, where counts and digests add up. Subtracting the cells of two versions
 cancels what they share; cells left with one passage give it away, and taking it
@@ -26,9 +27,18 @@ NO_ID = -(1 << 63)
 CELL = "struct<n:int,key:bigint,check:bigint>"
 
 
+def _quarter(number: int) -> str:
+    """A regex class of a quarter of all byte values, spread over the letters of every script."""
+    return "[" + "".join(f"\\x{value:02x}" for value in range(256) if value * 197 % 256 // 64 == number) + "]"
+
+
+#: Where a text is cut, as a pattern over its UTF-8 bytes with one character for each.
+CUTS = rf"\n+|(?<=[.!?]) +|(?<={_quarter(1)}{_quarter(2)})"
+
+
 def passages(text: Column) -> Column:
     """Digests of a text's distinct passages."""
-    parts = F.filter(F.split(text, r"\n+|(?<=[.!?]) +"), lambda x: x != "")
+    parts = F.filter(F.split(F.decode(text.cast("binary"), "ISO-8859-1"), CUTS), lambda x: x != "")
     return F.array_distinct(F.transform(parts, lambda x: F.xxhash64(x)))
 
 
