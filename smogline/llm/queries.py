@@ -12,6 +12,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smogline.llm.alignment import align_tokens
 from smogline.llm.bpe import decode, encode
 from smogline.llm.decontaminate import benchmark_passages
 from smogline.llm.fingerprint import compare_with_edits
@@ -22,6 +23,7 @@ from smogline.llm.simhash import near_duplicates
 from smogline.llm.suffix_dedup import drop_repeated_strings
 from smogline.llm.token_store import read_tokens, shard_starts, write_tokens
 from smogline.llm.toxicity import toxicity_scores
+from smogline.llm.warc import read_archives, write_archives
 from smogline.llm.window_dedup import drop_repeated_windows
 from smogline.session import work_dir
 
@@ -97,3 +99,15 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     places = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     count = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long")
     return out.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in KINDS), F.sha2(places(F.col("base")).cast("binary"), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each page is kept in compressed web archives, read back from them."""
+    path = posixpath.join(work_dir(spark, "archives"), "pages")
+    write_archives(_table(spark, data_dir, "pages"), path)
+    return read_archives(spark, path, payload=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece vocabulary line up in every document."""
+    return align_tokens(_table(spark, data_dir, "documents"))
