@@ -33,6 +33,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from smogline.llm.bpe import SPLIT
+from smogline.llm.word_cache import WordCache
 from smogline.session import work_dir
 from smogline.sources.files import materialize
 
@@ -41,6 +42,9 @@ BYTE_RANKS, BYTE_TOKENIZER, PIECES = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json
 STRETCH_BYTES, BLOCK_BYTES = 1 << 20, 16 << 20
 #: The rank file's library can't split longer runs of white space.
 LONG_SPACE = re.compile(r"\s{50000}")
+#: The word pieces' vocabulary never joins a space to what stands before it, but for other spaces.
+SPACED = re.compile(" +[^ ]*")
+REMEMBERED, LOT = 150_000, 20_000
 FOUND = pa.schema([
     *((c, pa.int64()) for c in ("block", "doc_id", "n_a", "n_b", "n_groups", "n_links")), ("groups_sha256", pa.string()),
     ("links", pa.binary()), ("times", pa.binary()), ("pair", pa.int64()), ("docs", pa.int64()),
@@ -52,19 +56,20 @@ RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best l
 def inner_tokens(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     """The tokens of each side that don't end a group, from both sides' ends, which share the last one."""
     inner_a, inner_b = [], []
-    i = j = 0
-    while i < len(a):
-        width = 1
-        while i < len(a) and a[i : i + width] == b[j : j + width]:
-            i, j, width = i + width, j + width, 2 * width
-        while width > 1:
-            width //= 2
-            if a[i : i + width] == b[j : j + width]:
-                i, j = i + width, j + width
-        if i >= len(a):
-            break
-        while a[i] != b[j]:
-            if a[i] < b[j]:
+    i, j, n = 0, 0, len(a)
+    while i < n:
+        if a[i] == b[j]:
+            i, j, width = i + 1, j + 1, 2
+            while i < n and a[i : i + width] == b[j : j + width]:
+                i, j, width = i + width, j + width, 2 * width
+            while width > 1 and i < n:
+                width //= 2
+                if a[i : i + width] == b[j : j + width]:
+                    i, j = i + width, j + width
+            if i >= n:
+                break
+        while (x := a[i]) != (y := b[j]):
+            if x < y:
                 inner_a.append(i)
                 i += 1
             else:
@@ -115,6 +120,8 @@ class Tokenizers:
         byte = lambda i, name: bytes([int(name[1:-1], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode()
         self.pieces_a = Pieces(sorted(ranks, key=ranks.get))
         self.pieces_b = Pieces([byte(i, name) for i, name in enumerate(names)])
+        self.space = self.b.piece_to_id("▁")
+        self.words = WordCache(self._word_ids, REMEMBERED, LOT)
 
     @functools.cached_property
     def patient(self) -> Tokenizer:
@@ -123,15 +130,24 @@ class Tokenizers:
         found.encode_special_tokens = True
         return found
 
-    def _ids(self, text: str) -> list[int]:
-        return self.patient.encode(text, add_special_tokens=False).ids if LONG_SPACE.search(text) else self.a.encode_ordinary(text)
+    def _ids(self, text: str) -> np.ndarray:
+        if LONG_SPACE.search(text):
+            return np.array(self.patient.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.a.encode_to_numpy(text, disallowed_special=())
 
-    def __call__(self, texts: list[str]) -> tuple[Side, Side]:
-        def side(ids: list[list[int]]) -> Side:
-            counts = np.fromiter(map(len, ids), np.int64, len(ids))
-            return Side(np.fromiter(itertools.chain.from_iterable(ids), np.int64, counts.sum()), counts)
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words with the spaces before them; the library adds the first of these again."""
+        ids = [x or [self.space] for x in self.b.encode([word[1:] for word in words], num_threads=1)]
+        counts = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(itertools.chain.from_iterable(ids), np.int32, counts.sum()), counts
 
-        return side([self._ids(f" {x}") for x in texts]), side(self.b.encode(texts, num_threads=1))
+    def __call__(self, texts: list[str]) -> tuple[Side, Side]:
+        texts = [f" {x}" for x in texts]
+        words = [SPACED.findall(x) for x in texts]
+        ids, counts = self.words(list(itertools.chain.from_iterable(words)))
+        ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum([0, *map(len, words)])]
+        own = [self._ids(x) for x in texts]
+        return Side(np.concatenate(own).astype(np.int64), np.array([len(x) for x in own], np.int64)), Side(ids.astype(np.int64), np.diff(ends))
 
 
 @functools.lru_cache(maxsize=1)

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 import functools
+import heapq
 import os
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +28,11 @@ from smogline.llm.word_cache import WordCache
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Words of about so many characters are looked up together.
-STRETCH = 1 << 20
+STRETCH = 1 << 19
+#: Distinct words that a worker remembers, and how many are merged together.
+REMEMBERED, LOT = 150_000, 20_000
+#: Words of more bytes are merged one by one: they would need a round for every merge.
+LONG = 300
 
 
 class Merges:
@@ -50,7 +56,8 @@ class Merges:
         }
         self.pair = np.array(sorted(pairs), np.int64)
         self.joined = np.array([pairs[x] for x in self.pair.tolist()], np.int64)
-        self.cache = WordCache(self.merge)
+        self.keys = self.pair.tolist()
+        self.cache = WordCache(self.merge, REMEMBERED, LOT)
         self.split = regex.compile(SPLIT)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -58,12 +65,44 @@ class Merges:
         at = np.minimum(np.searchsorted(self.pair, key), len(self.pair) - 1)
         return np.where(self.pair[at] == key, self.joined[at], self.size)
 
+    def merge_long(self, data: bytes) -> np.ndarray:
+        """Ids of one word, taking the lowest-ranked, leftmost pair from a heap each time."""
+        n, none = len(data), self.size
+        piece = self.byte[np.frombuffer(data, np.uint8)]
+        rank = np.append(self._ranks(piece[:-1], piece[1:]), none)
+        heap = (rank * n + np.arange(n))[rank < none].tolist()
+        heapq.heapify(heap)
+        piece, rank, before, after = piece.tolist(), rank.tolist(), list(range(-1, n - 1)), list(range(1, n + 1))
+        while heap:
+            found, at = divmod(heapq.heappop(heap), n)
+            if rank[at] != found:
+                continue
+            gone = after[at]
+            piece[at], piece[gone], rank[gone], after[at] = found, -1, none, after[gone]
+            if after[at] < n:
+                before[after[at]] = at
+            for left, right in ((before[at], at), (at, after[at])):
+                if left < 0:
+                    continue
+                rank[left] = none
+                if right < n:
+                    key = piece[left] * self.size + piece[right]
+                    place = bisect_left(self.keys, key)
+                    if place < len(self.keys) and self.keys[place] == key:
+                        rank[left] = int(self.joined[place])
+                        heapq.heappush(heap, rank[left] * n + left)
+        return np.array([x for x in piece if x >= 0], np.int64)
+
     def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of distinct words end to end, and how many each has."""
         data = [word.encode("utf-8", "replace") for word in words]
+        done = []
+        for number in [i for i, x in enumerate(data) if len(x) > LONG]:
+            found = self.merge_long(data[number])
+            done.append((np.full(len(found), number), found))
+            data[number] = b""
         sizes = np.array([len(x) for x in data], np.int64)
         piece, word = self.byte[np.frombuffer(b"".join(data), np.uint8)], np.repeat(np.arange(len(data)), sizes)
-        done = []
         rank = np.full(len(piece), self.size)
         rank[:-1] = np.where(word[1:] == word[:-1], self._ranks(piece[:-1], piece[1:]), self.size)
         while len(piece):

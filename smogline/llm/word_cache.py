@@ -18,12 +18,12 @@ def repeated(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, words: np.
 class WordCache:
     """Encodes each distinct word once; forgets all words when it holds more than ``most``.
 
-    ``encode`` takes distinct words and returns their ids end to end and how
-    many ids each word has.
+    ``encode`` takes distinct words, at most ``lot`` at once, and returns their
+    ids end to end and how many ids each word has.
     """
 
-    def __init__(self, encode: Encode, most: int = 1_500_000):
-        self.encode, self.most = encode, most
+    def __init__(self, encode: Encode, most: int = 1_500_000, lot: int | None = None):
+        self.encode, self.most, self.lot = encode, most, lot or most
         self._forget()
 
     def _forget(self) -> None:
@@ -36,10 +36,11 @@ class WordCache:
         if len(self.number) + len(missing) > self.most:
             self._forget()
             missing = set(words)
-        if missing:
-            missing = list(missing)
-            ids, counts = self.encode(missing)
-            self.number.update(zip(missing, range(len(self.number), len(self.number) + len(missing)), strict=True))
+        missing = list(missing)
+        for first in range(0, len(missing), self.lot):
+            part = missing[first : first + self.lot]
+            ids, counts = self.encode(part)
+            self.number.update(zip(part, range(len(self.number), len(self.number) + len(part)), strict=True))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
             self.counts = np.concatenate([self.counts, counts])
             self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
