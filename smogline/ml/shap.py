@@ -1,4 +1,4 @@
-"""Exact path-dependent TreeSHAP for boosted one-vs-rest models, as a distributed job.
+"""Exact path-dependent TreeSHAP for boosted models, as a distributed job.
 
 For a tree, the value of a feature set S at row x is the expected output when
 the features outside S follow the training cover down the tree. Per leaf this
@@ -21,16 +21,14 @@ the explained rows never leave the executors.
 from __future__ import annotations
 
 import math
-import posixpath
-import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from smogline.ml.models import load
 from smogline.standard import FEATURES
 
 ATTRIBUTION_SCHEMA = "ts timestamp_ntz, station string, cls int, feature string, feature_value double, shap double"
@@ -53,7 +51,7 @@ class Tree:
 
 
 def tree_from_nodes(nodes: pd.DataFrame, weight: float) -> Tree:
-    """Leaves of one tree from MLlib node rows (id, prediction, rawCount, children, split)."""
+    """Leaves of one tree from its nodes (id, prediction, rawCount, children, split)."""
     by_id = {int(r.id): r for r in nodes.itertuples(index=False)}
     root_id = min(by_id)
     root_cover = float(by_id[root_id].rawCount)
@@ -119,35 +117,16 @@ def explain_trees(trees: list, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, f
 
 
 def load_class_trees(spark: SparkSession, model_path: str) -> list[list[Tree]]:
-    """Weighted trees of each class from a saved one-vs-rest boosted pipeline model.
-
-    Each class model is stored in a ``model_<class>`` folder; Spark reads all
-    of them through one path pattern, wherever the model is stored.
-    """
-    stage = posixpath.join(model_path, "stages", "*OneVsRest*", "model_*")
-    cls = F.regexp_extract(F.input_file_name(), r"/model_(\d+)/", 1).cast("int").alias("cls")
-    nodes = spark.read.parquet(posixpath.join(stage, "data")).select(
-        cls,
-        "treeID",
-        "nodeData.id",
-        "nodeData.prediction",
-        "nodeData.rawCount",
-        "nodeData.leftChild",
-        "nodeData.rightChild",
-        F.col("nodeData.split.featureIndex").alias("featureIndex"),
-        F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0).alias("threshold"),
-    )
-    # Tree metadata rows are (tree id, parameters, weight) tuples.
-    weights = spark.read.parquet(posixpath.join(stage, "treesMetadata")).select(
-        cls, F.col("_1").alias("treeID"), F.col("_3").alias("weights")
-    )
-    # The model's nodes and weights: bounded by classes x trees x nodes, not by the data.
-    pdf = nodes.toPandas()
-    wmap = {(int(r.cls), int(r.treeID)): float(r.weights) for r in weights.collect()}
-    classes = []
-    for c, per_class in pdf.groupby("cls", sort=True):
-        classes.append([tree_from_nodes(g, wmap[(int(c), int(t))]) for t, g in per_class.groupby("treeID", sort=True)])
-    return classes
+    """The trees of each class from a saved boosted model, whose size its grid bounds."""
+    classes: dict[int, list[Tree]] = {}
+    for cls, tree in load(spark, model_path).trees:
+        inner = tree.feature >= 0
+        nodes = pd.DataFrame({
+            "id": np.arange(len(inner)), "prediction": tree.value[:, 0], "rawCount": tree.cover, "featureIndex": tree.feature, "threshold": tree.threshold,
+            "leftChild": np.where(inner, tree.left, -1), "rightChild": np.where(inner, tree.left + 1, -1),
+        })
+        classes.setdefault(cls, []).append(tree_from_nodes(nodes, 1.0))
+    return [classes[cls] for cls in sorted(classes)]
 
 
 def tree_shap(rows: DataFrame, class_trees: list, features=FEATURES) -> DataFrame:
@@ -156,26 +135,26 @@ def tree_shap(rows: DataFrame, class_trees: list, features=FEATURES) -> DataFram
     ``rows`` holds ts, station and the features (NULL read as 0).
     """
     features = list(features)
-    # Ship this module's kernel with the task itself, so Python workers need
-    # no copy of the library installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    shared = rows.sparkSession.sparkContext.broadcast(class_trees)
 
     def explain(batches):
         for pdf in batches:
-            x = pdf[features].astype("float64").fillna(0.0).to_numpy()
-            n = len(pdf)
-            for cls, trees in enumerate(class_trees):
-                phi, _, _ = explain_trees(trees, x)
+            for cls, part in pdf.groupby("cls"):
+                x = part[features].astype("float64").fillna(0.0).to_numpy()
+                phi, _, _ = explain_trees(shared.value[cls], x)
                 yield pd.DataFrame({
-                    "ts": np.repeat(pdf["ts"].to_numpy(), len(features)),
-                    "station": np.repeat(pdf["station"].to_numpy(), len(features)),
-                    "cls": np.full(n * len(features), cls, dtype="int32"),
-                    "feature": np.tile(np.array(features, dtype=object), n),
+                    "ts": np.repeat(part["ts"].to_numpy(), len(features)),
+                    "station": np.repeat(part["station"].to_numpy(), len(features)),
+                    "cls": np.full(x.size, cls, dtype="int32"),
+                    "feature": np.tile(np.array(features, dtype=object), len(x)),
                     "feature_value": x.reshape(-1),
                     "shap": phi.reshape(-1),
                 })
 
-    return rows.select("ts", "station", *features).mapInPandas(explain, ATTRIBUTION_SCHEMA)
+    # Each class of each row is explained apart, so that a small sample keeps many tasks busy.
+    classes = rows.select("ts", "station", *features, F.explode(F.array(*map(F.lit, range(len(class_trees))))).alias("cls"))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, len(class_trees))
+    return classes.repartition(2 * tasks, "cls", F.pmod(F.xxhash64("station", "ts"), F.lit(4))).mapInPandas(explain, ATTRIBUTION_SCHEMA)
 
 
 def global_importance(attributions: DataFrame, features=FEATURES) -> DataFrame:

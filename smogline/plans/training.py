@@ -80,17 +80,13 @@ def train_family(
     ``source`` identifies the input (see ``input_fingerprint``) and is kept
     with the model, so that later jobs can tell whether it fits their data.
     """
-    folds = stratified_folds(labelled.select("ts", "station", "category"), "category", k)
-    data = M.model_input(labelled.join(folds.select("ts", "station", "fold"), ["ts", "station"]))
-    data = materialize(data, posixpath.join(path + "_input", "folds"))
-    results = M.grid_search(data, family, k, seed)
-    best = M.best_params(results)
-    if holdout:
-        split = stratified_split(labelled.select("ts", "station", "category"), "category", 0.2, seed)
-        train = data.join(split.where(F.col("split") == "train").select("ts", "station"), ["ts", "station"], "left_semi")
-    else:
-        train = data
-    M.save(M.fit(M.sized(train), family.build(best, seed)), path)
+    keys = labelled.select("ts", "station", "category")
+    folds = stratified_folds(keys, "category", k).select("ts", "station", "fold")
+    split = stratified_split(keys, "category", 0.2, seed).select("ts", "station", (F.col("split") == "train").alias("train"))
+    data = M.model_input(labelled).join(folds, ["ts", "station"]).join(split, ["ts", "station"])
+    data = data if holdout else data.withColumn("train", F.lit(True))
+    data = materialize(data, posixpath.join(path + "_input", "rows"))
+    results = M.search(data, family, path, k, seed)
     table = materialize(M.search_table(spark, family, results), posixpath.join(path + "_input", "search"))
     write_table(spark.createDataFrame([(source or "",)], "source string"), posixpath.join(path + "_input", "source"))
     return table
@@ -128,7 +124,7 @@ def saved_model(spark: SparkSession, data_dir: str, family: str):
         _search(spark, data_dir, family)
     elif fitted_on != input_fingerprint(read_raw_readings(spark, data_dir)):
         raise ValueError(f"the {family} model of {data_dir} was fitted on other readings; run its search again")
-    return M.load(path)
+    return M.load(spark, path)
 
 
 def _predictions(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
@@ -197,7 +193,7 @@ def station_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = N
     labelled = _labelled(spark, data_dir)
     latest = M.model_input(latest_per_station(labelled), label=None)
     forest = saved_model(spark, data_dir, M.RANDOM_FOREST.name)
-    categories = forest.transform(latest).select("station", F.col("prediction").cast("int").alias("category"))
+    categories = M.with_prediction(forest, latest).select("station", F.col("prediction").alias("category"))
     records = snapshot_from_labelled(labelled, read_stations(spark, data_dir), categories)
     records = materialize(records, posixpath.join(out_dir, "snapshot"))
     export_json(records, posixpath.join(out_dir, "snapshot_json"))
