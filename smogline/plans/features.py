@@ -103,10 +103,8 @@ def scaler_stats_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaler_stats(wide_readings(read_raw_readings(spark, data_dir)))
 
 
-def build_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The preprocessing job: write features, fences and scaler statistics; return the features."""
-    out_dir = out_dir or work_dir(spark, "build_features")
-    raw = read_raw_readings(spark, data_dir)
+def stored_features(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Write fences, scaler statistics and features of these readings under ``out_dir``; return the features."""
     valid = valid_readings(raw)
     fences = materialize(iqr_fences(valid), posixpath.join(out_dir, "fences"))
     wide = with_calendar(to_wide(drop_outliers(valid, fences)))
@@ -115,13 +113,27 @@ def build_features(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return materialize(standardize(wide, stats), posixpath.join(out_dir, "features"))
 
 
+def stored_labelled(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Write the labelled table of these readings, and what ``stored_features`` writes, under ``out_dir``."""
+    features = stored_features(raw, posixpath.join(out_dir, "features"))
+    return materialize(attach_labels(features, index_from_raw(raw)), posixpath.join(out_dir, "labelled"))
+
+
+def new_features(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Features of further readings by the fences and scaler statistics stored under ``out_dir``; nothing is fitted anew."""
+    stored = lambda name: raw.sparkSession.read.parquet(posixpath.join(out_dir, name))
+    wide = with_calendar(to_wide(drop_outliers(valid_readings(raw), stored("fences"))))
+    return standardize(wide, stored("scaler_stats"))
+
+
+def build_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The preprocessing job: write features, fences and scaler statistics; return the features."""
+    return stored_features(read_raw_readings(spark, data_dir), out_dir or work_dir(spark, "build_features"))
+
+
 def build_labelled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the labelled table the models train and are scored on."""
-    out_dir = out_dir or work_dir(spark, "build_labelled")
-    raw = read_raw_readings(spark, data_dir)
-    features = build_features(spark, data_dir, posixpath.join(out_dir, "features"))
-    labelled = attach_labels(features, index_from_raw(raw))
-    return materialize(labelled, posixpath.join(out_dir, "labelled"))
+    return stored_labelled(read_raw_readings(spark, data_dir), out_dir or work_dir(spark, "build_labelled"))
 
 
 def preview(features: DataFrame, n: int = 10) -> DataFrame:

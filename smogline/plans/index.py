@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from smogline.functions.index import index_category, overall_index, sub_index
 from smogline.operators.cleaning import valid_readings
 from smogline.operators.reshape import to_wide
+from smogline.operators.units import in_standard_units
 from smogline.operators.windows import period_means
 from smogline.session import work_dir
-from smogline.sources.files import materialize
-from smogline.sources.tables import read_raw_readings
-from smogline.standard import PERIODS, SUB_INDEX_COLUMNS, bands_for
+from smogline.sources.files import materialize, write_table
+from smogline.sources.tables import read_channel_units, read_raw_readings
+from smogline.standard import PERIODS, SUB_INDEX_COLUMNS, WIDE_COLUMNS, bands_for
+
+# Sub-indices this close to each other count as equal.
+TIE = 1e-9
 
 
 def sub_indices(periods: DataFrame, gaps: str = "zero") -> DataFrame:
@@ -72,6 +76,34 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return air_quality_index(spark, data_dir).groupBy("category").agg(F.count(F.lit(1)).alias("n")).orderBy("category")
 
 
+def readings_in_standard_units(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid readings in micrograms per cubic metre, as the index bands assume.
+
+    Readings without a usable unit are set aside in the part ``usable=false`` of
+    the same table.
+    """
+    path = posixpath.join(out_dir or work_dir(spark, "readings_in_standard_units"), "readings")
+    converted = in_standard_units(valid_readings(read_raw_readings(spark, data_dir)), read_channel_units(spark, data_dir))
+    write_table(converted.withColumn("usable", F.col("value").isNotNull()), path, ("usable",))
+    return spark.read.schema(converted.schema.add("usable", "boolean")).parquet(path).where("usable").drop("usable")
+
+
+def dominant_pollutants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and month, the hours in which each pollutant set the index, and their share.
+
+    Pollutants whose sub-indices tie for the largest each get the hour.
+    """
+    subs = sub_indices_query(spark, data_dir)
+    source = {column: pollutant for pollutant, column in WIDE_COLUMNS.items()}
+    names = {source[p.source]: SUB_INDEX_COLUMNS[p.column] for p in PERIODS}
+    aqi = overall_index([F.col(c) for c in names.values()])
+    hours = subs.withColumns({"aqi": aqi, "month": F.trunc("ts", "month")}).where("aqi IS NOT NULL")
+    sets = lambda c: F.count_if(F.abs(F.col(c) - F.col("aqi")) <= TIE)
+    counts = hours.groupBy("station", "month").agg(F.count(F.lit(1)).alias("all"), F.array(*(F.struct(F.lit(name).alias("variable"), sets(c).alias("hours")) for name, c in names.items())).alias("sets"))
+    found = counts.select("station", "month", "all", F.inline("sets")).where("hours > 0")
+    return found.select("station", "month", "variable", "hours", (F.col("hours") / F.col("all")).alias("share"))
+
+
 # Reference SQL for the index, used by the tests as an independent check.
 AIR_QUALITY_INDEX_SQL = """
 WITH valid AS (

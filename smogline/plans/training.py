@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogline.ml import models as M
 from smogline.operators import metrics
+from smogline.operators.reshape import append_batches
 from smogline.operators.sampling import stratified_folds, stratified_split
 from smogline.operators.stations import latest_per_station
-from smogline.plans.features import labelled_from_raw
+from smogline.plans.features import build_labelled, stored_labelled
 from smogline.plans.stations import snapshot_from_labelled
 from smogline.session import checkpoint_root, work_dir
 from smogline.sources.files import export_json, materialize, write_table
@@ -35,7 +37,8 @@ def model_path(spark: SparkSession, data_dir: str, family: str) -> str:
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_from_raw(read_raw_readings(spark, data_dir))
+    """The labelled table, stored once for all steps of a job that read it."""
+    return build_labelled(spark, data_dir)
 
 
 def input_fingerprint(df: DataFrame) -> str:
@@ -95,7 +98,7 @@ def train_family(
 def _search(spark: SparkSession, data_dir: str, family: str, holdout: bool = True) -> DataFrame:
     raw = read_raw_readings(spark, data_dir)
     return train_family(
-        spark, labelled_from_raw(raw), FAMILIES[family], model_path(spark, data_dir, family),
+        spark, _labelled(spark, data_dir), FAMILIES[family], model_path(spark, data_dir, family),
         holdout=holdout, source=input_fingerprint(raw),
     )
 
@@ -166,6 +169,54 @@ def evaluate_models(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return metrics.compare_models(scored).join(counts, "model")
 
 
+PROTOCOLS = ("in_sample", "held_out", "new_stations")
+STATION_GROUPS = 5
+
+
+def best_setting(spark: SparkSession, data_dir: str, family: str) -> dict:
+    """The parameters that the family's search chose for this data, searching first if it hasn't run."""
+    saved_model(spark, data_dir, family)
+    best = spark.read.parquet(posixpath.join(model_path(spark, data_dir, family) + "_input", "search")).where("is_best").first()
+    return {name: best[name] for name, _ in FAMILIES[family].columns}
+
+
+def validation_protocols(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scores of both tuned families on rows they learned from, on held-out rows, and on stations they never saw.
+
+    Each family's best setting is fitted anew for each protocol. For unseen
+    stations, these are dealt into five groups by name, and each group is
+    predicted by a model of the other four. The fits run side by side.
+    """
+    out_dir = out_dir or work_dir(spark, "validation_protocols")
+    labelled = _labelled(spark, data_dir)
+    split = stratified_split(labelled.select("ts", "station", "category"), "category").select("ts", "station", "split")
+    # One row for each station, so ordering them together is bounded by the number of stations.
+    order = F.row_number().over(Window.orderBy("station")) - 1
+    groups = labelled.select("station").distinct().select("station", (order % STATION_GROUPS).alias("group"))
+    data = M.model_input(labelled).join(split, ["ts", "station"]).join(groups, "station")
+    data = materialize(data, posixpath.join(out_dir, "rows"))
+    test = F.col("split") == "test"
+    fits = [("in_sample", F.lit(True), test), ("held_out", ~test, test)]
+    fits += [("new_stations", F.col("group") != g, F.col("group") == g) for g in range(STATION_GROUPS)]
+    settings = {name: best_setting(spark, data_dir, name) for name in FAMILIES}
+
+    def score(task: tuple) -> DataFrame | None:
+        name, number, (protocol, learned, scored) = task
+        if data.where(learned).isEmpty():
+            return None
+        path = posixpath.join(out_dir, "models", f"{name}_{number}")
+        model = M.fit(data.where(learned), FAMILIES[name], settings[name], path)
+        found = M.predict(model, data.where(scored)).select(F.concat_ws("/", F.lit(name), F.lit(protocol)).alias("model"), "label", "prediction")
+        return materialize(found, f"{path}_predictions")
+
+    with ThreadPoolExecutor(max_workers=spark.sparkContext.defaultParallelism) as pool:
+        tasks = [(name, number, one) for name in FAMILIES for number, one in enumerate(fits)]
+        scored = append_batches(x for x in pool.map(score, tasks) if x is not None)
+    rows = scored.groupBy("model").agg(F.count(F.lit(1)).alias("scored_rows"))
+    named = [F.split_part("model", F.lit("/"), F.lit(i)).alias(c) for i, c in ((1, "model"), (2, "protocol"))]
+    return rows.join(metrics.compare_models(scored, digits=None), "model").select(*named, "scored_rows", "accuracy", "f1", "precision", "recall")
+
+
 def model_training_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, holdout: bool = True) -> DataFrame:
     """The training job: index, labels, both searches, saved models and the labelled table.
 
@@ -175,7 +226,7 @@ def model_training_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or work_dir(spark, "model_training_job")
     raw = read_raw_readings(spark, data_dir)
     source = input_fingerprint(raw)
-    labelled = materialize(labelled_from_raw(raw), posixpath.join(out_dir, "labelled"))
+    labelled = stored_labelled(raw, out_dir)
     counts = labelled.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
     materialize(counts, posixpath.join(out_dir, "category_counts"))
     tables = []

@@ -41,6 +41,20 @@ STATIONS_SCHEMA = StructType([
     StructField("lon", DoubleType()),
 ])
 
+STATION_PERIODS_SCHEMA = StructType([
+    StructField("station", StringType()),
+    StructField("active_from", DateType()),
+    StructField("active_to", DateType()),
+])
+
+CHANNEL_UNITS_SCHEMA = StructType([
+    StructField("record_id", LongType()),
+    StructField("station", StringType()),
+    StructField("variable", StringType()),
+    StructField("unit", StringType()),
+    StructField("valid_from", DateType()),
+])
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of one named table inside a data folder."""
@@ -66,3 +80,13 @@ def nan_as_null(c: Column | str) -> Column:
     """A double column with NaN read as NULL, as the source's missing marker."""
     c = F.col(c) if isinstance(c, str) else c
     return F.when(~F.isnan(c), c)
+
+
+def read_station_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days between which each registered station was meant to report."""
+    return spark.read.schema(STATION_PERIODS_SCHEMA).parquet(table_path(data_dir, "station_periods"))
+
+
+def read_channel_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of the units in which stations' channels report."""
+    return spark.read.schema(CHANNEL_UNITS_SCHEMA).parquet(table_path(data_dir, "channel_units"))

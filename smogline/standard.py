@@ -64,6 +64,11 @@ CONCENTRATION_BANDS: dict[str, tuple[tuple[float, float], ...]] = {
     "o3_8": ((0, 106), (107, 138), (139, 167), (168, 207), (208, 393), (394, 1185)),
 }
 
+# Grams per mole of the gases, and litres per mole of air at 25 degrees and one atmosphere:
+# they turn parts per billion into micrograms per cubic metre.
+MOLAR_MASSES: dict[str, float] = {"CO": 28.01, "OZONO": 48.00, "NO": 30.01, "NO2": 46.01, "SO2": 64.07}
+MOLAR_VOLUME = 24.45
+
 # Sub-index column for each period column.
 SUB_INDEX_COLUMNS: dict[str, str] = {
     "pm10_24": "si_pm10",
