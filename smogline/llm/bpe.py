@@ -13,7 +13,6 @@ import functools
 import heapq
 import os
 from bisect import bisect_left
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,12 +40,6 @@ class Merges:
     def __init__(self, rank_file: bytes):
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in (line.split() for line in rank_file.splitlines() if line)}
         self.size = max(ranks.values()) + 1
-        pieces = [b""] * self.size
-        for piece, rank in ranks.items():
-            pieces[rank] = piece
-        self.lengths = np.array([len(x) for x in pieces], np.int64)
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.data = np.frombuffer(b"".join(pieces), np.uint8)
         self.byte = np.array([ranks[bytes([i])] for i in range(256)], np.int64)
         pairs = {
             ranks[piece[:cut]] * self.size + ranks[piece[cut:]]: rank
@@ -151,15 +144,6 @@ class Merges:
             look_up()
         return {"ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))}
 
-    def decode(self, ids: pa.Array) -> pa.Array:
-        """The bytes of each list of ids."""
-        at = ids.offsets.to_numpy().astype(np.int64)
-        token = ids.values.to_numpy()[at[0] : at[-1]]
-        lengths = self.lengths[token]
-        total = np.concatenate([[0], np.cumsum(lengths)])
-        where = np.repeat(self.starts[token] - total[:-1], lengths) + np.arange(total[-1])
-        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(total[at - at[0]].astype(np.int32)), pa.py_buffer(self.data[where])])
-
 
 @functools.lru_cache(maxsize=2)
 def _merges(path: str) -> Merges:
@@ -183,11 +167,15 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None, carry: tuple[str,
 
 
 def decode(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """doc_id, ids and the ``data`` that the ids stand for, as bytes; null ids stand for none."""
-    path = _path(tokenizer_dir)
+    """doc_id, ids and the ``data`` that the ids stand for, as bytes; null ids stand for none.
 
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], _merges(path).decode(part["ids"])], ["doc_id", "ids", "data"])
-
-    return encoded.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids")).mapInArrow(batches, "doc_id long, ids array<int>, data binary")
+    The vocabulary is one literal, from which Spark takes each id's piece by its place.
+    """
+    with open(_path(tokenizer_dir), "rb") as file:
+        ranks = sorted((int(rank), base64.b64decode(piece).hex()) for piece, rank in map(bytes.split, file))
+    places = dict(ranks)
+    pieces = F.split(F.lit(",".join(places.get(i, "") for i in range(ranks[-1][0] + 1))), ",")
+    ids = F.coalesce("ids", F.array().cast("array<int>"))
+    # Texts of any bytes: Spark joins texts, not binary values, and neither way changes a byte.
+    data = F.array_join(F.transform(ids, lambda i: F.unhex(F.get(pieces, i)).cast("string")), "").cast("binary")
+    return encoded.select("doc_id", ids.alias("ids"), data.alias("data"))

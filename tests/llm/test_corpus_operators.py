@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -115,8 +117,7 @@ def test_wavelet_matrix_answers_queries():
 
 def test_byte_bpe_equals_the_library(docs, texts):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY), "rb") as file:
-        merges = bpe.Merges(file.read())
-    ranks = {merges.data[a : a + n].tobytes(): i for i, (a, n) in enumerate(zip(merges.starts, merges.lengths, strict=True))}
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, file)}
     library = tiktoken.Encoding("same", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
     text = dict(texts)
     for row in bpe.decode(bpe.encode(docs)).collect():
@@ -124,6 +125,17 @@ def test_byte_bpe_equals_the_library(docs, texts):
         assert bytes(row.data).decode() == (text[row.doc_id] or "")
 
 
+def test_long_words_merge_as_the_library_does():
+    path = bpe._path(None)
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, file)}
+    library = tiktoken.Encoding("same", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(4)
+    words = ["".join(rng.choices("aethoüисэ你", k=rng.randint(290, 900))) for _ in range(40)] + ["abcdefghij" * 10_000, "z" * 50_001]
+    found = bpe._merges(path).encode(pa.array(words))["ids"].to_pylist()
+    assert found == [library.encode_ordinary(word) for word in words]
+
+
 def test_token_store_equals_the_library(spark, docs, texts):
     path = work_dir(spark, "tokens-test") + "/shards"
     token_store.write_tokens(docs, path, end_id=1)
