@@ -65,25 +65,19 @@ def _brute_force(tree, x, p):
 def small_boosted(spark, small_dir, tmp_path_factory):
     labelled = labelled_from_raw(read_raw_readings(spark, small_dir))
     data = M.model_input(labelled).cache()
-    model = M.fit(data, M.boosted(rounds=3, max_depth=3, learning_rate=0.3))
     path = str(tmp_path_factory.mktemp("boosted") / "model")
-    M.save(model, path)
+    model = M.fit(data, M.BOOSTED_TREES, {"rounds": 3, "max_depth": 3, "learning_rate": 0.3}, path)
     return data, model, path
 
 
 def test_trained_model_attributions(spark, small_boosted):
     data, model, path = small_boosted
     classes = shap.load_class_trees(spark, path)
-    assert len(classes) == len(M.load(path).stages[-1].models)
+    assert len(classes) == 5
     x = data.select(*FEATURES).limit(40).toPandas().to_numpy()
-    # Margins from the trees read back equal the model's own raw margins.
-    ovr = model.stages[-1]
-    assembled = model.stages[0].transform(data.limit(40))
     for c, trees in enumerate(classes):
-        _, margin, base = shap.explain_trees(trees, x)
-        raw = [r.rawPrediction[1] for r in ovr.models[c].transform(assembled).select("rawPrediction").collect()]
-        assert np.allclose(margin, raw, atol=1e-9)
         phi, margin, base = shap.explain_trees(trees, x)
+        assert np.allclose(margin, model.scores(x)[:, c], atol=1e-9)
         assert np.allclose(phi.sum(axis=1) + base, margin, atol=1e-6)
     # Brute force on the first tree of class 0, on a few rows.
     tree = classes[0][0]

@@ -1,56 +1,159 @@
-"""Model training: a small grid, save and load, held-out quality."""
+"""Tree learners, the model searches, and the jobs that use their models."""
 
 from __future__ import annotations
 
 import dataclasses
+import datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from smogline.ml import models as M
-from smogline.plans import training
-from smogline.plans.features import labelled_from_raw
-from smogline.plans.training import train_family
+from smogline.ml import trees as T
+from smogline.operators import metrics
+from smogline.plans import deployment, training
 from smogline.sources.tables import read_raw_readings, read_stations
 
+SMALL = {
+    M.RANDOM_FOREST.name: dataclasses.replace(M.RANDOM_FOREST, grid={"num_trees": (5, 12), "max_depth": (4, None), "min_split": (2,)}),
+    M.BOOSTED_TREES.name: dataclasses.replace(M.BOOSTED_TREES, grid={"rounds": (2, 5), "max_depth": (3,), "learning_rate": (0.3,)}),
+}
 
-def test_small_forest_search_saves_a_model_that_beats_the_majority(spark, small_dir, tmp_path):
-    labelled = labelled_from_raw(read_raw_readings(spark, small_dir)).cache()
-    family = dataclasses.replace(M.RANDOM_FOREST, grid={"num_trees": (10,), "max_depth": (4, None), "min_split": (2,)})
-    path = str(tmp_path / "forest")
-    table = train_family(spark, labelled, family, path, k=2, source="fixed input").collect()
-    assert len(table) == 2 and sum(r.is_best for r in table) == 1
-    best = max(table, key=lambda r: r.mean_f1)
-    assert best.is_best and 0 <= best.mean_f1 <= 1
-    top_share = labelled.groupBy("category").count().agg(F.max("count")).first()[0] / labelled.count()
-    assert best.mean_f1 > top_share * 0.5
-    data = M.model_input(labelled)
-    fitted = M.load(path)
-    first = M.predict(fitted, data).collect()
-    again = M.predict(M.load(path), data).collect()
-    assert first == again
-    assert {r.prediction for r in first} <= set(range(5))
-    accuracy = sum(r.label == r.prediction for r in first) / len(first)
-    assert accuracy > top_share
 
+def _data(rows: int = 3000):
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(rows, 4))
+    label = np.digitize(x[:, 0] + x[:, 1] * x[:, 2], [-1, 0, 1, 2])
+    edges = [np.unique(np.quantile(c, np.arange(1, T.BINS) / T.BINS)) for c in x.T]
+    return x, label, T.binned(x, edges), edges, rng.random(rows) < 0.7
+
+
+def test_boosting_takes_the_split_of_the_greatest_gain():
+    """The first tree's root against all splits tried one by one."""
+    _, label, bins, _, train = _data()
+    tree = T.Booster(bins, label, train, 5, 2, 0.1).round()[0]
+    first = np.rint((0.2 - (label == 0)) * T.STEP) / T.STEP
+    second = np.rint(2 * 0.2 * 0.8 * T.STEP) / T.STEP
+    score = lambda rows: first[rows].sum() ** 2 / (second * rows.sum() + T.PENALTY)
+    gains = {(f, b): score(train & (bins[:, f] <= b)) + score(train & (bins[:, f] > b)) for f in range(4) for b in range(T.BINS - 1)}
+    assert (tree.feature[0], tree.threshold[0]) == max(gains, key=gains.get)
+
+
+def test_models_do_not_depend_on_the_order_of_rows():
+    x, label, bins, edges, train = _data()
+    order = np.random.default_rng(1).permutation(len(x))
+    one, two = T.Booster(bins, label, train, 5, 4, 0.2), T.Booster(bins[order], label[order], train[order], 5, 4, 0.2)
+    trees = [one.round() for _ in range(6)]
+    for _ in range(6):
+        two.round()
+    assert np.allclose(one.margin[:, order], two.margin, atol=1e-12)
+    plain = sum(np.hstack([T.with_thresholds(t, edges).outputs(x) for t in grown]) for grown in trees)
+    assert np.allclose(plain.T, one.margin)
+    assert (one.margin.argmax(axis=0) == label)[~train].mean() > 0.5
 
-def test_a_model_fitted_on_other_readings_is_rejected(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(training, "_fitted_on", lambda *_: "other readings")
-    with pytest.raises(ValueError, match="run its search again"):
-        training.saved_model(spark, small_dir, M.RANDOM_FOREST.name)
 
+def test_a_pruned_tree_is_the_one_that_limits_would_have_grown():
+    _, label, bins, _, train = _data()
+    rng = np.random.default_rng(2)
+    tree = T.forest_tree(bins, label, train.astype(int), 5, 4, rng)
+    leaves = tree.value[tree.feature < 0].max(axis=1)
+    assert np.mean(leaves == 1) > 0.9 and (tree.outputs(bins).argmax(axis=1) == label)[train].mean() > 0.95
+    stump = tree.pruned(1, 2)
+    left = train & (bins[:, tree.feature[0]] <= tree.threshold[0])
+    shares = np.bincount(label[left], minlength=5) / left.sum()
+    assert np.allclose(stump.outputs(bins)[left], shares)
+    kept = tree.pruned(None, 50)
+    assert (kept.cover[kept.feature >= 0] >= 50).all()
 
-def test_model_jobs_with_and_without_held_out_rows(spark, small_dir, tmp_path, monkeypatch):
-    small = dataclasses.replace(M.RANDOM_FOREST, grid={"num_trees": (5,), "max_depth": (4,), "min_split": (2,)})
-    monkeypatch.setattr(training, "FAMILIES", {small.name: small})
-    monkeypatch.setattr(training, "model_path", lambda spark, data_dir, family: str(tmp_path / family))
-    labelled = training._labelled(spark, small_dir)
-    n = labelled.count()
-    registered = labelled.join(read_stations(spark, small_dir), "station", "left_semi").select("station").distinct()
+
+@pytest.fixture(scope="module")
+def trained(spark, small_dir, tmp_path_factory):
+    """Both searches on small grids, with the folder of their models."""
+    root = tmp_path_factory.mktemp("models")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(training, "FAMILIES", SMALL)
+        patch.setattr(training, "model_path", lambda spark, data_dir, family: str(root / family))
+        table = training.model_training_job(spark, small_dir, str(root / "job")).collect()
+        yield root, table
+
+
+def test_training_job_saves_models_that_predict_the_same_again(spark, small_dir, trained):
+    root, table = trained
+    assert len(table) == 6 and sum(r.is_best for r in table) == 2 and all(0 <= r.mean_f1 <= 1 for r in table)
+    labelled = spark.read.parquet(str(root / "job" / "labelled"))
+    counts = {r["category"]: r["n"] for r in spark.read.parquet(str(root / "job" / "category_counts")).collect()}
+    assert sum(counts.values()) == labelled.count()
+    for family in SMALL:
+        data = M.model_input(labelled)
+        first = M.predict(M.load(spark, str(root / family)), data).collect()
+        assert first == M.predict(M.load(spark, str(root / family)), data).collect()
+        assert sum(r.label == r.prediction for r in first) / len(first) > max(counts.values()) / len(first)
+    boosted = M.load(spark, str(root / M.BOOSTED_TREES.name))
+    assert {cls for cls, _ in boosted.trees} == set(range(5))  # one model with a margin for each class
+
+
+def test_model_jobs_with_and_without_held_out_rows(spark, small_dir, tmp_path, trained):
+    n = spark.read.parquet(str(trained[0] / "job" / "labelled")).count()
     everything = training.evaluate_models(spark, small_dir, str(tmp_path / "all"), holdout=False).collect()
     held_out = training.evaluate_models(spark, small_dir, str(tmp_path / "test")).collect()
-    assert [(r.model, r.test_rows) for r in everything] == [(small.name, n)]
-    assert abs(held_out[0].test_rows - n / 5) < 5
-    assert training.forest_predictions(spark, small_dir).count() == n
+    assert {(r.model, r.test_rows) for r in everything} == {(name, n) for name in SMALL}
+    assert all(abs(r.test_rows - n / 5) < 5 and r.recall == r.accuracy for r in held_out)
     snapshot = training.station_snapshot(spark, small_dir, str(tmp_path / "snapshot")).collect()
+    registered = training._labelled(spark, small_dir).join(read_stations(spark, small_dir), "station", "left_semi").select("station").distinct()
     assert {r.station for r in snapshot} == {r.station for r in registered.collect()}
+
+
+def test_validation_protocols_score_unseen_stations_once(spark, small_dir, tmp_path, trained):
+    rows = {(r.model, r.protocol): r for r in training.validation_protocols(spark, small_dir, str(tmp_path)).collect()}
+    n = spark.read.parquet(str(trained[0] / "job" / "labelled")).count()
+    assert set(rows) == {(model, protocol) for model in SMALL for protocol in training.PROTOCOLS}
+    for model in SMALL:
+        in_sample, held_out, new = (rows[model, protocol] for protocol in training.PROTOCOLS)
+        assert in_sample.scored_rows == held_out.scored_rows and new.scored_rows == n
+        assert in_sample.f1 >= held_out.f1 and abs(new.recall - new.accuracy) < 1e-12
+
+
+def test_a_model_fitted_on_other_readings_is_rejected(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(training, "_fitted_on", lambda *_: "other readings")
+    with pytest.raises(ValueError, match="run its search again"):
+        training.saved_model(spark, small_dir, M.RANDOM_FOREST.name)
+
+
+CUTOFF = datetime.datetime(2024, 1, 1)
+
+
+@pytest.fixture()
+def quick_forest(monkeypatch):
+    monkeypatch.setattr(deployment, "FOREST", {"num_trees": 8, "max_depth": 8, "min_split": 5})
+
+
+def test_new_readings_are_scored_by_what_was_stored(spark, small_dir, tmp_path, quick_forest):
+    raw = read_raw_readings(spark, small_dir)
+    cutoff = raw.agg(F.percentile_approx(F.col("ts").cast("date").cast("string").substr(1, 4).cast("int"), 0.6)).first()[0]
+    new = F.year("ts") >= cutoff
+    deployment.fit_scoring(raw.where(~new), str(tmp_path))
+    at_once = {(r.ts, r.station): r for r in deployment.score_readings(raw.where(new), str(tmp_path)).collect()}
+    assert at_once
+    half = F.pmod(F.dayofyear("ts"), F.lit(2)) == 0
+    parts = [r for part in (half, ~half) for r in deployment.score_readings(raw.where(new & part), str(tmp_path)).collect()]
+    assert len(parts) == len(at_once) and all(at_once[r.ts, r.station] == r for r in parts)
+
+
+def test_later_readings_change_no_forecast(spark, small_dir, tmp_path, quick_forest, monkeypatch):
+    raw = read_raw_readings(spark, small_dir).cache()
+    days = raw.select(F.to_date("ts").alias("d")).distinct().orderBy("d").collect()
+    cutoff, late = (datetime.datetime.combine(days[int(len(days) * share)]["d"], datetime.time()) for share in (0.5, 0.9))
+    usual = deployment.forecast_next_day_category(spark, small_dir, cutoff, str(tmp_path / "a")).collect()
+    changed = raw.withColumn("value", F.when(F.col("ts") > F.lit(late.isoformat(sep=" ")).cast("timestamp_ntz"), F.col("value") * 3).otherwise(F.col("value")))
+    monkeypatch.setattr(deployment, "read_raw_readings", lambda *_: changed)
+    other = {(r.ts, r.station): r for r in deployment.forecast_next_day_category(spark, small_dir, cutoff, str(tmp_path / "b")).collect()}
+    earlier = [r for r in usual if r.ts <= late]
+    assert earlier and all(other[r.ts, r.station].prediction == r.prediction and r.target_ts - r.ts == datetime.timedelta(days=1) for r in earlier)
+    assert any(other[r.ts, r.station].label != r.label for r in usual if r.target_ts > late)
+    assert {r.model for r in spark.read.parquet(str(tmp_path / "a" / "scores")).collect()} == {"prediction", "persistence"}
+
+
+def test_unrounded_scores(spark):
+    rows = spark.createDataFrame([("m", 0, 0), ("m", 0, 0), ("m", 1, 0)], "model string, label int, prediction int")
+    assert metrics.compare_models(rows, digits=None).first().accuracy == 2 / 3

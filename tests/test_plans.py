@@ -43,7 +43,7 @@ def test_no_python_and_no_unpartitioned_window(spark, small_dir, name):
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
-    plan = _plan(index.air_quality_index(spark, small_dir))
+    plan = _plan(index.index_from_raw(read_raw_readings(spark, small_dir)))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "PushedFilters: [" in scan and "In(variable" in scan and "GreaterThanOrEqual(value,0.0)" in scan
     assert "fetched_at" not in scan.split("ReadSchema:")[1]
