@@ -57,6 +57,11 @@ CATEGORY_NAMES = {code: name for code, name, _ in CATEGORIES}
 CATEGORY_COLORS = {code: color for code, _, color in CATEGORIES}
 
 
+def category_columns(category: Column) -> list[Column]:
+    """Name and map colour of a category."""
+    return [_lookup(CATEGORY_NAMES, category).alias("category_name"), _lookup(CATEGORY_COLORS, category).alias("color")]
+
+
 def snapshot_records(summary: DataFrame, stations: DataFrame) -> DataFrame:
     """Station records for the map: name, place, category with name and colour, means.
 
@@ -72,24 +77,12 @@ def snapshot_records(summary: DataFrame, stations: DataFrame) -> DataFrame:
         "lat",
         "lon",
         category.cast("int").alias("category"),
-        _lookup(CATEGORY_NAMES, category).alias("category_name"),
-        _lookup(CATEGORY_COLORS, category).alias("color"),
+        *category_columns(category),
         round_half(F.col("aqi_mean"), 1).alias("aqi_mean"),
         *[round_half(F.col(f"{p}_z_mean"), 3).alias(f"{p}_z") for p in z_out],
     )
 
 
-def station_summary(labelled: DataFrame) -> DataFrame:
-    """Means and latest values of every station, in one aggregate."""
-    return labelled.groupBy("station").agg(
-        F.max("ts").alias("ts"),
-        *[_latest(c) for c in LATEST_COLUMNS],
-        F.count(F.lit(1)).alias("rows"),
-        F.avg("aqi").alias("aqi_mean"),
-        *[F.avg(c).alias(f"{c}_mean") for c in Z_COLUMNS],
-    )
-
-
 def latest_row_category(labelled: DataFrame) -> DataFrame:
     """Category of each station's latest labelled row (greatest ts)."""
     return labelled.groupBy("station").agg(F.max_by("category", "ts").alias("category"))
@@ -107,6 +100,7 @@ def station_ranking(means: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 __all__ = [
+    "category_columns",
     "display_names",
     "latest_per_station",
     "latest_row_category",
@@ -114,5 +108,4 @@ __all__ = [
     "snapshot_records",
     "station_means",
     "station_ranking",
-    "station_summary",
 ]
