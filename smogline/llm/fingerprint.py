@@ -1,30 +1,33 @@
 """Document fingerprints that tell how much two versions of a text share.
 
-A text's passages (lines, cut behind sentence ends and certain pairs of bytes, so
-that a change leaves the rest of a long sentence alone) are hashed into the cells of
-an invertible Bloom lookup table: each passage enters one cell of each of three
-tables, where counts and digests add up. Subtracting the cells of two versions
-cancels what they share; cells left with one passage give it away, and taking it
-out of its other cells frees further ones. If some cells stay tangled, larger
-tables are tried. Everything here is a Spark expression.
+A text is cut into passages at places that its own bytes choose, so that a change
+leaves the passages around it alone. Each passage's digest enters one cell of each
+of three tables, where counts and digests add up: an invertible Bloom lookup table.
+Subtracting the cells of two versions cancels what they share; a cell left with one
+digest gives it away, and taking that out of its other cells frees further ones.
+
+A fingerprint holds two such tables. Passages of the first are as long as it takes
+to have between 8 and 32 of them, about; those of the second are four times as
+long. So a fingerprint has one size for texts of any length, the second table has
+four times the room for its passages when the first stays tangled, and texts whose
+lengths differ still have a table in common. Everything here is a Spark expression.
 """
 
 from __future__ import annotations
 
-import posixpath
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from smogline.session import work_dir
-
-#: Passages of a text that one set of tables holds, about, and the sizes of table that are tried.
-GROUP, SIZES = 8, (8, 16, 32)
-#: Cells per table of the fingerprint itself.
-CELLS = 4
-ROUNDS = 4
-NO_ID = -(1 << 63)
-CELL = "struct<n:int,key:bigint,check:bigint>"
+#: Cells in each of the three parts of a table, and rounds of taking digests out.
+CELLS, ROUNDS = 16, 8
+#: The low bits of a digest check the others.
+CHECK_BITS = 24
+#: Which bits of a digest choose its cell in each part.
+SHIFTS = (24, 37, 50)
+#: Signs that mark the ends of passages of the first and of the second table; no byte has these values.
+FIRST, SECOND = "Ā", "ā"
 
 
 def _quarter(number: int) -> str:
@@ -32,126 +35,111 @@ def _quarter(number: int) -> str:
     return "[" + "".join(f"\\x{value:02x}" for value in range(256) if value * 197 % 256 // 64 == number) + "]"
 
 
-#: Where a text is cut, as a pattern over its UTF-8 bytes with one character for each.
+#: Where a text may be cut, as a pattern over its UTF-8 bytes with one character for each.
 CUTS = rf"\n+|(?<=[.!?]) +|(?<={_quarter(1)}{_quarter(2)})"
 
 
-def passages(text: Column) -> Column:
-    """Digests of a text's distinct passages."""
-    parts = F.filter(F.split(F.decode(text.cast("binary"), "ISO-8859-1"), CUTS), lambda x: x != "")
-    return F.array_distinct(F.transform(parts, lambda x: F.xxhash64(x)))
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _places(size: int) -> Column:
-    """All cells of the three tables: a passage enters where its digest's bits under the mask equal ``slot``."""
-    bits = [(7 + 13 * number, slot) for number in range(3) for slot in range(size)]
-    return F.array(*(F.struct(F.lit(size - 1 << shift).cast("long").alias("mask"), F.lit(slot << shift).cast("long").alias("slot")) for shift, slot in bits))
+def _checked(key: Column) -> Column:
+    """The upper bits of ``key`` with their own check below them."""
+    upper = key.bitwiseAND(F.lit(-1 << CHECK_BITS))
+    return upper.bitwiseOR(F.xxhash64(upper).bitwiseAND(F.lit((1 << CHECK_BITS) - 1)))
 
 
-def _enters(digest: Column, place: Column) -> Column:
-    return digest.bitwiseAND(place["mask"]) == place["slot"]
+def _cell(n: Column, digest: Column) -> Column:
+    return F.struct(n.cast("int").alias("n"), digest.cast("long").alias("digest"))
 
 
-def _put(cell: Column, digest: Column, sign: Column) -> Column:
-    return F.struct((cell["n"] + sign).cast("int").alias("n"), cell["key"].bitwiseXOR(digest).alias("key"), cell["check"].bitwiseXOR(F.xxhash64(digest)).alias("check"))
+def _put(cells: Column, passages: Column) -> Column:
+    """The cells after passages (``n``, ``digest``) have entered, one cell in each part."""
 
+    def part(number: int) -> Column:
+        def enter(held: Column, x: Column) -> Column:
+            at = F.shiftright(x["digest"], SHIFTS[number]).bitwiseAND(F.lit(CELLS - 1)).cast("int")
+            old = F.get(held, at)
+            new = _cell(old["n"] + x["n"], old["digest"].bitwiseXOR(x["digest"]))
+            return F.concat(F.slice(held, F.lit(1), at), F.array(new), F.slice(held, at + 2, F.lit(CELLS)))
 
-def table(digests: Column, size: int) -> Column:
-    """The 3 * ``size`` cells that hold these passages."""
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check"))
-    return F.transform(_places(size), lambda place: F.aggregate(F.filter(digests, lambda x: _enters(x, place)), empty, lambda held, x: _put(held, x, F.lit(1))))
+        return F.aggregate(passages, F.slice(cells, number * CELLS + 1, CELLS), enter)
 
+    return F.concat(*(part(number) for number in range(len(SHIFTS))))
 
-def subtracted(one: Column, two: Column) -> Column:
-    return F.zip_with(
-        one, two, lambda a, b: F.struct((a["n"] - b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"), a["check"].bitwiseXOR(b["check"]).alias("check"))
-    )
 
+def _table(passages: Column) -> Column:
+    digests = F.array_distinct(F.transform(F.filter(passages, lambda x: x != ""), lambda x: _checked(F.xxhash64(x))))
+    empty = F.array_repeat(_cell(F.lit(0), F.lit(0)), len(SHIFTS) * CELLS)
+    return _named(F.transform(digests, lambda x: _cell(F.lit(1), x)), lambda entering: _put(empty, entering))
 
-def differing(cells: Column, size: int) -> Column:
-    """Digests of the passages that only one version has, with the sign of their side; null if cells stay tangled."""
-    alone = lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["key"]) == c["check"])
-    start = F.struct(cells.alias("cells"), F.array().cast("array<struct<n:int,key:bigint>>").alias("found"))
 
-    def take_out(state: Column, freed: Column) -> Column:
-        left = F.zip_with(state["cells"], _places(size), lambda c, place: F.aggregate(F.filter(freed, lambda x: _enters(x["key"], place)), c, lambda held, x: _put(held, x["key"], -x["n"])))
-        return F.struct(left.alias("cells"), F.concat(state["found"], freed).alias("found"))
+def fingerprint(text: Column) -> Column:
+    """A text's fingerprint: its ``level`` and the cells of its tables ``first`` and ``second``.
 
-    def peel(state: Column, _: Column) -> Column:
-        freed = F.array_distinct(F.transform(F.filter(state["cells"], alone), lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"))))
-        # A one-element array binds the freed passages to a name, so that they are worked out once.
-        return F.element_at(F.transform(F.array(freed), lambda x: F.when(F.size(x) > 0, take_out(state, x)).otherwise(state)), 1)
+    Each level's passages are runs of four of the level below, on average. All
+    cells of a null or empty text are empty. A repeated passage counts once;
+    line ends and blanks behind sentences don't count.
+    """
+    pieces = F.split(F.decode(F.coalesce(text.cast("string"), F.lit("")).cast("binary"), "ISO-8859-1"), CUTS)
 
-    clean = lambda state: F.forall(state["cells"], lambda c: (c["n"] == 0) & (c["key"] == 0))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel, lambda state: F.when(clean(state), state["found"]))
+    def tables(pieces: Column) -> Column:
+        # From 32 different pieces on, each factor of four is one level: two more binary digits.
+        level = F.greatest(F.lit(0), F.floor((F.length(F.bin(F.size(F.array_distinct(pieces)))) - 4) / 2)).cast("int")
+        ends = lambda x, level: F.xxhash64(x, F.lit(1)).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), 2 * level) - 1) == 0
+        marked = lambda level: F.array_join(F.transform(pieces, lambda x: F.concat(x, F.when(ends(x, level + 1), SECOND).when(ends(x, level), FIRST).otherwise(""))), "")
+        tables_of = lambda whole, level: F.struct(level.alias("level"), _table(F.split(whole, f"[{FIRST}{SECOND}]")).alias("first"), _table(F.split(F.replace(whole, F.lit(FIRST), F.lit("")), SECOND)).alias("second"))
+        return _named(level, lambda level: _named(marked(level), lambda whole: tables_of(whole, level)))
 
+    return _named(pieces, tables)
 
-def _groups(pair: Column, count: Column, shift: int) -> Column:
-    """Both versions' passages dealt into groups by their digests."""
-    own = lambda side, g: F.filter(pair[side], lambda x: F.pmod(F.shiftright(x, shift), count) == g)
-    return F.transform(F.sequence(F.lit(0).cast("long"), count - 1), lambda g: F.struct(own("one", g).alias("one"), own("two", g).alias("two")))
 
+def as_text(print_: Column) -> Column:
+    """A fingerprint as text: level, first and second table, joined by ``/``.
 
-def likeness(one: Column, two: Column) -> Column:
-    """Share of passages that both versions have, from 0 to 1, by taking their tables apart; two empty ones are alike."""
-    pair = F.struct(one.alias("one"), two.alias("two"))
-    side = F.ceil(F.sqrt((F.greatest(F.size(one), F.size(two)) + GROUP - 1) / GROUP)).cast("long")
-    side = F.greatest(side, F.lit(1).cast("long"))
-    groups = F.flatten(F.transform(_groups(pair, side, 3), lambda part: _groups(part, side, 33)))
+    Cells are joined by ``-``. Each is its digest in 16 hexadecimal digits
+    behind its count; cells without passages are left empty.
+    """
+    cell = lambda c: F.when(c["n"] == 0, "").otherwise(F.concat(c["n"].cast("string"), F.lit("."), F.lpad(F.lower(F.hex(c["digest"])), 16, "0")))
+    cells = lambda table: F.array_join(F.transform(table, cell), "-")
+    return F.concat_ws("/", print_["level"].cast("string"), cells(print_["first"]), cells(print_["second"]))
 
-    def apart(part: Column) -> Column:
-        tries = [F.size(differing(subtracted(table(part["one"], size), table(part["two"], size)), size)) for size in SIZES]
-        tries = [F.when(x >= 0, x) for x in tries]
-        exact = F.size(F.array_except(part["one"], part["two"])) + F.size(F.array_except(part["two"], part["one"]))
-        return F.when((F.size(part["one"]) == 0) | (F.size(part["two"]) == 0), F.size(part["one"]) + F.size(part["two"])).otherwise(F.coalesce(*tries, exact))
 
-    apart_ = F.aggregate(groups, F.lit(0), lambda total, part: total + apart(part))
-    both = F.size(one) + F.size(two)
-    return F.element_at(F.transform(F.array(apart_), lambda d: F.when(both == 0, 1.0).otherwise((both - d) / (both + d))), 1).cast("double")
+def differing(one: Column, two: Column) -> Column:
+    """Digests of passages that only one of two tables has, with 1 or -1 for its side; null if cells stay tangled."""
+    cells = F.zip_with(one, two, lambda a, b: _cell(a["n"] - b["n"], a["digest"].bitwiseXOR(b["digest"])))
+    start = F.struct(cells.alias("cells"), F.array().cast("array<struct<n:int,digest:bigint>>").alias("found"), F.lit(True).alias("going"))
+    alone = lambda c: (F.abs(c["n"]) == 1) & (_checked(c["digest"]) == c["digest"])
 
+    def take_out(state: Column, freed: Column) -> Column:
+        left = _named(F.transform(freed, lambda x: _cell(-x["n"], x["digest"])), lambda leaving: _put(state["cells"], leaving))
+        return F.struct(left.alias("cells"), F.concat(state["found"], freed).alias("found"), (F.size(freed) > 0).alias("going"))
 
-def fingerprint(digests: Column) -> Column:
-    """The fingerprint as text: the digests in its cells in hexadecimal digits."""
-    return F.lower(F.array_join(F.transform(table(digests, CELLS), lambda c: F.hex(c["key"])), "-"))
+    def peel(state: Column, _: Column) -> Column:
+        return F.when(state["going"], _named(F.array_distinct(F.filter(state["cells"], alone)), lambda freed: take_out(state, freed))).otherwise(state)
 
+    clean = lambda state: F.forall(state["cells"], lambda c: (c["n"] == 0) & (c["digest"] == 0))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel, lambda state: F.when(clean(state), state["found"]))
 
-def _next_documents(docs: DataFrame) -> DataFrame:
-    """For each id, the next smaller one (for the smallest, the largest), as (``id`` of the next, ``to``, ``wanted``).
 
-    Ids are dealt by range; only the ranges' ends are looked at together.
-    """
-    spark = docs.sparkSession
-    path = posixpath.join(work_dir(spark, "fingerprints"), "order")
-    sizes = docs.groupBy("id").agg(F.max(F.floor(F.length("text") / 3)).alias("wanted"))
-    sizes.repartitionByRange("id").withColumn("part", F.spark_partition_id()).write.parquet(path)
-    order = spark.read.parquet(path)
-    tops = order.groupBy("part").agg(F.max("id").alias("top"))
-    every = Window.orderBy(F.desc("part"))
-    tops = tops.select("part", F.coalesce(F.lead("top").over(every), F.max("top").over(every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("beyond"))
-    below = F.lead("id").over(Window.partitionBy("part").orderBy(F.desc("id")))
-    return order.withColumn("below", below).join(tops, "part").select(F.coalesce("below", "beyond").alias("id"), F.col("id").alias("to"), "wanted")
-
-
-def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprints of every text and of an edited version of it, with their likeness.
-
-    The edited version's last third is the beginning of the next document in
-    descending order of doc_id; the first follows the last. Returns doc_id,
-    n_chars, ``edited``, both fingerprints, and the likeness to the edited text
-    and to the next document. A null text is empty. Rows with one doc_id have
-    the same next document, and are represented by their greatest text where
-    they are the next; null ids count as the smallest. Other columns of
-    ``docs`` are not read.
+def likeness(one: Column, two: Column) -> Column:
+    """Share of the passages of two fingerprints that both have, from 0 to 1; those of two empty texts are alike.
+
+    Tables of equally long passages are subtracted, the first ones if possible.
+    Where all stay tangled, or lengths are too far apart for a common table, the
+    texts share little or nothing, and the likeness is 0.
     """
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    rows = docs.repartition("id")  # both sides of the join below read this one exchange
-    following = rows.groupBy("id").agg(F.max("text").alias("text")).join(_next_documents(docs), "id")
-    following = following.select(F.col("to").alias("id"), F.substring("text", F.lit(1), F.col("wanted").cast("int")).alias("start"), passages(F.col("text")).alias("next"))
-    third = F.floor(F.length("text") / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - third), F.substring("start", F.lit(1), third))
-    both = rows.join(following, "id").withColumn("edited", edited).withColumns({"own": passages(F.col("text")), "changed": passages(F.col("edited"))})
-    own, changed, after = (F.col(c) for c in ("own", "changed", "next"))
-    return both.select(
-        F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), F.length("text").cast("long").alias("n_chars"), "edited", fingerprint(own).alias("fingerprint"), fingerprint(changed).alias("edited_fingerprint"),
-        likeness(own, changed).alias("near_edited"), likeness(own, after).alias("near_next"),
+
+    def shared(a: Column, b: Column) -> Column:
+        total = lambda table: F.aggregate(table, F.lit(0), lambda n, c: n + c["n"]) / len(SHIFTS)
+        return _named(F.size(differing(a, b)), lambda d: F.when(d >= 0, _named(total(a) + total(b), lambda both: F.when(both == 0, 1.0).otherwise((both - d) / (both + d)))))
+
+    above = one["level"] - two["level"]
+    return F.coalesce(
+        F.when(above == 0, F.coalesce(shared(one["first"], two["first"]), shared(one["second"], two["second"])))
+        .when(above == 1, shared(one["first"], two["second"]))
+        .when(above == -1, shared(one["second"], two["first"])),
+        F.lit(0.0),
     )
+

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from smogline.llm.alignment import align_tokens
 from smogline.llm.bpe import decode, encode
 from smogline.llm.decontaminate import benchmark_passages
-from smogline.llm.fingerprint import compare_with_edits
 from smogline.llm.labels import held_out
 from smogline.llm.pii import KINDS, personal_data
 from smogline.llm.quality import quality_scores
@@ -87,12 +86,6 @@ def token_store_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.join(shard_starts(spark, path), ["part", "number"]).select("doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids_crc32")
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and an edited version, and how alike they are."""
-    out = compare_with_edits(_table(spark, data_dir, "documents"))
-    return out.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
-
-
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts and a digest of plain identifiers, and the places of all, disguised ones too."""
     out = personal_data(_table(spark, data_dir, "documents")).withColumn("base", F.filter("spans", lambda x: x["plain"]))

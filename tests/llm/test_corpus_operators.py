@@ -17,7 +17,6 @@ from tokenizers import Tokenizer
 from smogline.llm import bpe, token_store
 from smogline.llm.components import connected_components
 from smogline.llm.decontaminate import benchmark_passages, without_spans
-from smogline.llm.fingerprint import CUTS, compare_with_edits
 from smogline.llm.pii import find_personal_data, masked, personal_data
 from smogline.llm.quality import quality_scores
 from smogline.llm.simhash import links, near_duplicates
@@ -186,28 +185,6 @@ def test_benchmark_passages(spark, docs, texts):
         assert split(row.kept) == [word for i, word in enumerate(words) if i not in hit]
 
 
-def test_fingerprints_tell_shared_passages(docs, texts):
-    order = sorted(texts, reverse=True)
-    parts = lambda text: {x for x in re.split(CUTS, text.encode().decode("latin-1")) if x}
-    like = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
-    found = {row.doc_id: row for row in compare_with_edits(docs).collect()}
-    for at, (i, text) in enumerate(order):
-        text, after = text or "", order[(at + 1) % len(order)][1] or ""
-        edited = text[: len(text) - len(text) // 3] + after[: len(text) // 3]
-        assert found[i].edited == edited
-        assert found[i].near_edited == pytest.approx(like(parts(text), parts(edited)))
-        assert found[i].near_next == pytest.approx(like(parts(text), parts(after)))
-    assert found[25].fingerprint == found[26].fingerprint
-
-
-def test_texts_without_sentence_ends_are_like_their_edited_versions(spark):
-    rng = random.Random(4)
-    latin = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(60)) for _ in range(2)]
-    han = ["".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(300)) for _ in range(2)]
-    rows = compare_with_edits(spark.createDataFrame(list(enumerate(latin + han)), "doc_id long, text string")).collect()
-    assert len(rows) == 4 and all(0.35 < row.near_edited < 0.65 and row.near_next < 0.2 for row in rows)
-
-
 # The identifiers below are made up for the test.
 @pytest.mark.parametrize(
     ("text", "found"),
@@ -248,7 +225,7 @@ def test_masked_text(spark):
 def test_empty_tables(spark, docs):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, toxic int, quality int")
     benchmark = spark.createDataFrame([], "item_id long, text string")
-    results = [drop_repeated_windows(none), drop_repeated_strings(none), near_duplicates(none), bpe.encode(none), personal_data(none), compare_with_edits(none)]
+    results = [drop_repeated_windows(none), drop_repeated_strings(none), near_duplicates(none), bpe.encode(none), personal_data(none)]
     results += [toxicity_scores(none, labels), quality_scores(none, labels), benchmark_passages(none, benchmark)]
     assert [frame.count() for frame in results] == [0] * len(results)
 
