@@ -87,10 +87,12 @@ def fingerprint(text: Column) -> Column:
     def tables(pieces: Column) -> Column:
         # From 32 different pieces on, each factor of four is one level: two more binary digits.
         level = F.greatest(F.lit(0), F.floor((F.length(F.bin(F.size(F.array_distinct(pieces)))) - 4) / 2)).cast("int")
-        ends = lambda x, level: F.xxhash64(x, F.lit(1)).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), 2 * level) - 1) == 0
-        marked = lambda level: F.array_join(F.transform(pieces, lambda x: F.concat(x, F.when(ends(x, level + 1), SECOND).when(ends(x, level), FIRST).otherwise(""))), "")
-        tables_of = lambda whole, level: F.struct(level.alias("level"), _table(F.split(whole, f"[{FIRST}{SECOND}]")).alias("first"), _table(F.split(F.replace(whole, F.lit(FIRST), F.lit("")), SECOND)).alias("second"))
-        return _named(level, lambda level: _named(marked(level), lambda whole: tables_of(whole, level)))
+        bits = lambda level: F.call_function("shiftleft", F.lit(1).cast("long"), 2 * level) - 1
+        end = lambda chance, low, more: F.when(chance.bitwiseAND(low) != 0, "").when(chance.bitwiseAND(more) != 0, FIRST).otherwise(SECOND)
+        marked = lambda low, more: F.array_join(F.transform(pieces, lambda x: F.concat(x, end(F.xxhash64(x, F.lit(1)), low, more))), "")
+        whole = lambda level: _named(bits(level), lambda low: marked(low, 4 * low + 3))
+        tables_of = lambda text, level: F.struct(level.alias("level"), _table(F.split(text, f"[{FIRST}{SECOND}]")).alias("first"), _table(F.split(F.replace(text, F.lit(FIRST), F.lit("")), SECOND)).alias("second"))
+        return _named(level, lambda level: _named(whole(level), lambda text: tables_of(text, level)))
 
     return _named(pieces, tables)
 
