@@ -57,6 +57,8 @@ class NeighbourVote:
         _, axes = np.linalg.eigh(weighted.T @ weighted)
         self.axes = np.ascontiguousarray(axes[:, : -DIMENSIONS - 1 : -1]).astype(np.float32)
         self.known, self.labels = _unit(weighted @ self.axes), labels.astype(np.float32)
+        blank = ~counts.any(axis=1)
+        self.blank_share = float(labels[blank if blank.any() else slice(None)].mean()) if len(labels) else 0.5
 
     def __call__(self, counts: np.ndarray) -> np.ndarray:
         """Share of label 1 among each text's nearest labelled texts, weighted by similarity."""
@@ -66,7 +68,8 @@ class NeighbourVote:
         k = min(NEIGHBOURS, close.shape[1])
         nearest = np.argpartition(close, -k, axis=1)[:, -k:]
         weight = np.maximum(np.take_along_axis(close, nearest, axis=1), 1e-6).astype(np.float64) ** 4
-        return (weight * self.labels[nearest]).sum(axis=1) / weight.sum(axis=1)
+        # A text without words is as near to one labelled text as to any other.
+        return np.where(counts.any(axis=1), (weight * self.labels[nearest]).sum(axis=1) / weight.sum(axis=1), self.blank_share)
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -74,8 +77,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Learns from ``labels`` (doc_id, quality) of at most ``SAMPLE_DOCS``
     documents that are not held out; all documents are compared with all of
-    them. A null or blank text is scored by its equals: it has no shapes, and
-    all labelled texts are as near. Without usable labels every score is 0.5.
+    them. A null or blank text gets the share of label 1 among labelled blank
+    texts, or among all labelled texts if none is blank. Without usable labels every score is 0.5.
     Other columns of ``docs`` are not read.
     """
     sample = labelled_sample(docs, labels, "quality", SAMPLE_DOCS, SAMPLE_BYTES).toArrow()
