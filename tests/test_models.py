@@ -67,6 +67,28 @@ def test_a_pruned_tree_is_the_one_that_limits_would_have_grown():
     assert (kept.cover[kept.feature >= 0] >= 50).all()
 
 
+def test_features_counted_together_give_the_sums_of_each():
+    _, label, bins, _, train = _data()
+    groups = T.joined(bins)
+    assert len(groups) < bins.shape[1]
+    booster = T.Booster(bins, label, train, 5, 3, 0.2)
+    weight, at = np.arange(len(bins), dtype=float), np.where(bins[:, 0] > 9, 2, 1)
+    sums = booster._sums(weight, at, np.array([2, 1]))
+    for node, found in zip((2, 1), sums, strict=True):
+        rows = train & (at == node)
+        assert np.array_equal(found, [np.bincount(c[rows], weight[rows], T.BINS) for c in bins.T])
+
+
+def test_every_fit_has_a_task_of_its_own(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, float(x), float(x > 0), i % 5, True) for i, x in enumerate(rng.normal(size=60))]
+    data = spark.createDataFrame(rows, "station int, x double, label double, fold int, train boolean")
+    family = dataclasses.replace(M.BOOSTED_TREES, grid={"rounds": (1,), "max_depth": (1, 2), "learning_rate": (0.1, 0.2)})
+    grown, _ = M.grow(data, family, [*range(5), M.REFIT], features=["x"])
+    tasks = grown.select("setting", "fold", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len({(r.setting, r.fold) for r in tasks}) == len({r.task for r in tasks}) == 24
+
+
 @pytest.fixture(scope="module")
 def trained(spark, small_dir, tmp_path_factory):
     """Both searches on small grids, with the folder of their models."""
