@@ -67,6 +67,17 @@ def test_a_pruned_tree_is_the_one_that_limits_would_have_grown():
     assert (kept.cover[kept.feature >= 0] >= 50).all()
 
 
+def test_a_packed_tree_scores_the_same_in_few_bytes():
+    x, label, bins, edges, train = _data()
+    tree = T.forest_tree(bins, label, train.astype(int), 5, 4, np.random.default_rng(3))
+    for limits in ((None, 2), (4, 5)):
+        pruned = T.with_thresholds(tree.pruned(*limits), edges)
+        kept = pruned.reached()
+        packed = T.Scorer.of(kept)
+        assert np.array_equal(packed.outputs(x), pruned.outputs(x)) and len(kept.feature) == 2 * (kept.feature >= 0).sum() + 1
+        assert packed.feature.nbytes + packed.cut.nbytes + packed.to.nbytes <= 7 * len(kept.feature)
+
+
 def test_features_counted_together_give_the_sums_of_each():
     _, label, bins, _, train = _data()
     groups = T.joined(bins)
