@@ -136,10 +136,11 @@ def duplicate_readings_report(raw: DataFrame) -> DataFrame:
     Two aggregation levels: per (station, variable, ts) first, which counts
     whole-row repeats and tells whether the hour has two different values or
     fetch times (its minimum differs from its maximum, so no distinct count
-    is needed), then per (station, variable).
+    is needed), then per (station, variable). Hardly any row repeats whole, so
+    rows are dealt out by hour once, which serves both groupings by hour.
     """
     rows = raw.select("ts", "station", "variable", nan_as_null("value").alias("value"), "fetched_at")
-    whole = rows.groupBy("ts", "station", "variable", "value", "fetched_at").agg(F.count(F.lit(1)).alias("copies"))
+    whole = rows.repartition("station", "variable", "ts").groupBy("ts", "station", "variable", "value", "fetched_at").agg(F.count(F.lit(1)).alias("copies"))
     per_hour = whole.groupBy("station", "variable", "ts").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -17,6 +17,7 @@ from smogline.operators.reshape import to_wide
 from smogline.operators.windows import period_means
 from smogline.plans.features import features_from_raw, labelled_from_raw, scaler_stats, standardize, with_calendar
 from smogline.plans.index import index_from_raw, index_from_sub_indices, sub_indices
+from smogline.sources.tables import read_raw_readings
 from smogline.standard import PERIODS, bands_for
 
 
@@ -312,3 +313,10 @@ def test_hour_arithmetic_ignores_the_session_zone(spark):
         assert means == [10.0, 15.0, 25.0, 35.0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_duplicates_report_deals_rows_by_hour_once(spark, small_dir):
+    report = profile.duplicate_readings_report(read_raw_readings(spark, small_dir))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    by_hour = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "ts#" in line]
+    assert len(by_hour) == 1
