@@ -32,10 +32,14 @@ from smogline.streaming.store import DayTable, SnapshotTable, fold_partials, run
 LATE_HOURS = 72
 
 
-def raw_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """raw_readings as a stream of files; the pattern matches exactly that table's file."""
+def raw_stream(spark: SparkSession, data_dir: str, batch_bytes: int = 1 << 30) -> DataFrame:
+    """raw_readings as a stream of files; the pattern matches exactly that table's file or folder.
+
+    Every batch has a fixed cost and may rewrite all days that it touches, so
+    batches are cut by the size of their files and not by how many there are.
+    """
     pattern = posixpath.join(data_dir, "raw_reading[s].parquet")
-    return spark.readStream.schema(RAW_READINGS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return spark.readStream.schema(RAW_READINGS_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 def _micros(c):

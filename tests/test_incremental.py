@@ -94,6 +94,18 @@ def test_stream_aggregates_over_batches(spark, parts, tmp_path):
     assert sessions.agg(F.sum("hours")).first()[0] == present.select("station", "ts").distinct().count()
 
 
+def test_small_files_share_a_batch(spark, parts, tmp_path):
+    """A table of many files takes no more batches than its size asks for."""
+    raw, _ = parts
+    raw.repartition(6).write.parquet(str(tmp_path / "data" / "raw_readings.parquet"))
+    latest = jobs.streaming_latest_values(spark, str(tmp_path / "data"), str(tmp_path / "out"))
+    assert [p.name for p in (tmp_path / "out" / "latest").iterdir()] == ["v=0"]
+    cols = ["station", "variable", "latest_ts", "value", "fetched_at"]
+    rows = raw.where(jobs.is_valid()).withColumnRenamed("ts", "latest_ts")
+    ok, msg = same_rows(_rows(latest, cols), _rows(jobs.latest_values(rows), cols))
+    assert ok, msg
+
+
 def test_incremental_refresh_equals_recompute_after_each_run(spark, small_dir, tmp_path):
     raw = read_raw_readings(spark, small_dir)
     refresher = IndexRefresher(spark, str(tmp_path / "refresh"))
