@@ -41,7 +41,9 @@ class DayTable:
         """Merge a batch (with a ``day`` column) into the table; return the days touched.
 
         ``combine`` maps the union of stored and new rows of the touched days
-        to the merged rows; it must be idempotent and order-free.
+        to the merged rows; it must be idempotent and order-free, and leave a
+        batch alone as it is. So a batch of days that aren't stored yet, as in
+        a first load, goes into the table without being read and combined again.
         """
         batch = batch.select(*[f.split()[0] for f in self.schema.split(",")])
         staged_batch = posixpath.join(self.path + "_staging", uuid.uuid4().hex)
@@ -52,6 +54,9 @@ class DayTable:
         if not days:
             return []
         stored = self.read().where(F.col("day").isin(days))
+        if stored.isEmpty():
+            self._overwrite_days(staged_batch)
+            return days
         merged = combine(stored.unionByName(batch))
         staged = posixpath.join(self.path + "_staging", uuid.uuid4().hex)
         merged.write.mode("overwrite").parquet(staged)

@@ -320,3 +320,9 @@ def test_duplicates_report_deals_rows_by_hour_once(spark, small_dir):
     plan = report._jdf.queryExecution().executedPlan().toString()
     by_hour = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "ts#" in line]
     assert len(by_hour) == 1
+
+
+def test_latest_fetch_moves_rows_once_and_sorts_none(spark, small_dir):
+    plan = latest_fetch(read_raw_readings(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "SortAggregate" not in plan

@@ -107,3 +107,21 @@ def test_snapshot_records_export_json_with_accents_unescaped(spark, scratch_dir)
     export_json(snapshot_records(summary, registry), path)
     text = "\n".join(r.value for r in spark.read.text(path).collect())
     assert "Dañina" in text and "\\u00f1" not in text
+
+
+def test_day_table_combines_only_with_stored_days(spark, scratch_dir):
+    table = DayTable(spark, posixpath.join(scratch_dir, "days"), "station string, n long, day date")
+    combined = []
+
+    def largest(rows):
+        combined.append(rows.count())
+        return rows.groupBy("station", "day").agg(F.max("n").alias("n")).select("station", "n", "day")
+
+    first, second = datetime(2024, 1, 1).date(), datetime(2024, 1, 2).date()
+    batch = lambda *rows: spark.createDataFrame(rows, table.schema)
+    assert table.merge(batch(("a", 1, first), ("b", 5, first)), largest) == [first]
+    assert table.merge(batch(("a", 2, second)), largest) == [second]
+    assert combined == []
+    assert sorted(table.merge(batch(("a", 3, first), ("b", 4, first), ("a", 1, second)), largest)) == [first, second]
+    assert combined == [6]
+    assert sorted(map(tuple, table.read().collect())) == [("a", 2, second), ("a", 3, first), ("b", 5, first)]
