@@ -67,6 +67,18 @@ def test_a_pruned_tree_is_the_one_that_limits_would_have_grown():
     assert (kept.cover[kept.feature >= 0] >= 50).all()
 
 
+def test_one_way_through_a_tree_gives_the_leaf_under_every_limit():
+    _, label, bins, _, train = _data()
+    tree = T.forest_tree(bins, label, train.astype(int), 5, 4, np.random.default_rng(4))
+    for limits in ((None, 2), (None, 40), (3, 2), (5, 30), (1, 2)):
+        assert np.array_equal(tree.value[tree.ends(*limits)[tree.leaves(bins)]], tree.pruned(*limits).outputs(bins))
+
+
+def test_keys_are_numbered_in_order():
+    key = np.array([7, 3, 7, 0, 9, 3])
+    assert [x.tolist() for x in T.numbered(key, 10)] == [x.tolist() for x in np.unique(key, return_inverse=True)]
+
+
 def test_a_packed_tree_scores_the_same_in_few_bytes():
     x, label, bins, edges, train = _data()
     tree = T.forest_tree(bins, label, train.astype(int), 5, 4, np.random.default_rng(3))
