@@ -159,6 +159,15 @@ def test_validation_protocols_score_unseen_stations_once(spark, small_dir, tmp_p
         assert in_sample.f1 >= held_out.f1 and abs(new.recall - new.accuracy) < 1e-12
 
 
+def test_a_job_without_saved_models_builds_its_rows_once(spark, small_dir, tmp_path, monkeypatch):
+    built, build = [], training.build_labelled
+    monkeypatch.setattr(training, "FAMILIES", SMALL)
+    monkeypatch.setattr(training, "model_path", lambda spark, data_dir, family: str(tmp_path / family))
+    monkeypatch.setattr(training, "build_labelled", lambda *args: built.append(args) or build(*args))
+    assert len(training.evaluate_models(spark, small_dir, str(tmp_path / "scores")).collect()) == 2
+    assert len(built) == 1
+
+
 def test_a_model_fitted_on_other_readings_is_rejected(spark, small_dir, monkeypatch):
     monkeypatch.setattr(training, "_fitted_on", lambda *_: "other readings")
     with pytest.raises(ValueError, match="run its search again"):
