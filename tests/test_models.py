@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime
+import time
 
 import numpy as np
 import pytest
@@ -168,6 +169,22 @@ def test_a_job_without_saved_models_builds_its_rows_once(spark, small_dir, tmp_p
     assert len(built) == 1
 
 
+def test_validation_holds_one_forest_at_a_time(spark, small_dir, tmp_path, trained, monkeypatch):
+    held, most, fit = [], [], M.fit
+
+    def counted_fit(data, family, *args, **more):
+        held.append(family.name)
+        most.append(held.count(M.RANDOM_FOREST.name))
+        time.sleep(0.5)
+        model = fit(data, family, *args, **more)
+        held.remove(family.name)
+        return model
+
+    monkeypatch.setattr(M, "fit", counted_fit)
+    training.validation_protocols(spark, small_dir, str(tmp_path)).collect()
+    assert max(most) == 1
+
+
 def test_a_model_fitted_on_other_readings_is_rejected(spark, small_dir, monkeypatch):
     monkeypatch.setattr(training, "_fitted_on", lambda *_: "other readings")
     with pytest.raises(ValueError, match="run its search again"):
