@@ -15,6 +15,7 @@ from smogline.ml import trees as T
 from smogline.operators import metrics
 from smogline.plans import deployment, training
 from smogline.sources.tables import read_raw_readings, read_stations
+from smogline.standard import FEATURES
 
 SMALL = {
     M.RANDOM_FOREST.name: dataclasses.replace(M.RANDOM_FOREST, grid={"num_trees": (5, 12), "max_depth": (4, None), "min_split": (2,)}),
@@ -139,6 +140,22 @@ def test_training_job_saves_models_that_predict_the_same_again(spark, small_dir,
     assert {cls for cls, _ in boosted.trees} == set(range(5))  # one model with a margin for each class
 
 
+def test_rows_are_scored_without_bringing_the_trees_here(spark, trained, monkeypatch):
+    def refused(*_):
+        raise AssertionError("trees left the tasks")
+
+    x = np.random.default_rng(6).normal(size=(40, len(FEATURES)))
+    rows = spark.createDataFrame([(i, *map(float, row)) for i, row in enumerate(x)], f"id int, {', '.join(f'{c} double' for c in FEATURES)}")
+    for family in SMALL:
+        with monkeypatch.context() as patch:
+            patch.setattr(type(rows), "collect", refused)
+            patch.setattr(type(spark.sparkContext), "broadcast", refused)
+            model = M.load(spark, str(trained[0] / family))
+            scored = M.with_prediction(model, rows)
+        found = {r.id: r.prediction for r in scored.collect()}
+        assert [found[i] for i in range(len(x))] == model.scores(x).argmax(axis=1).tolist()
+
+
 def test_model_jobs_with_and_without_held_out_rows(spark, small_dir, tmp_path, trained):
     n = spark.read.parquet(str(trained[0] / "job" / "labelled")).count()
     everything = training.evaluate_models(spark, small_dir, str(tmp_path / "all"), holdout=False).collect()
