@@ -104,6 +104,22 @@ def test_features_counted_together_give_the_sums_of_each():
         assert np.array_equal(found, [np.bincount(c[rows], weight[rows], T.BINS) for c in bins.T])
 
 
+def test_features_are_counted_together_wherever_they_stand():
+    """Each group costs a pass over the rows, so features with few bins join others that aren't beside them."""
+    sizes = (32, 2, 32, 32, 2)
+    bins = np.random.default_rng(7).integers(0, sizes, (50_000, len(sizes))).astype(np.uint8)
+    groups = T.joined(bins)
+    assert len(groups) == 2 and sorted(part[0] for group in groups for part in group.parts) == [0, 1, 2, 3, 4]
+
+
+def test_rows_move_to_the_leaves_of_trees_that_are_wider_than_a_word():
+    _, label, bins, _, train = _data()
+    booster = T.Booster(bins, label, train, 5, 8, 0.3)
+    grown = [booster.round() for _ in range(3)]
+    assert max(tree.depth.max() for trees in grown for tree in trees) == 8
+    assert np.allclose(sum(np.hstack([tree.outputs(bins) for tree in trees]) for trees in grown).T, booster.margin)
+
+
 def test_every_fit_has_a_task_of_its_own(spark):
     rng = np.random.default_rng(5)
     rows = [(i, float(x), float(x > 0), i % 5, True) for i, x in enumerate(rng.normal(size=60))]
