@@ -7,8 +7,7 @@ partials). With row-counted periods a late hour changes the means of the
 rows after it, so for each station touched by the run the index is
 recomputed from the first new hour on, using the stored hours from a short
 lookback before it (widened only when an outage puts the preceding rows
-further back), and those rows replace the old ones in the day partitions
-they fall in.
+further back), and those rows replace the old ones in the days they fall in.
 A run's cutoff is noted before it merges anything and recorded as done last. A
 run stopped in between is finished first by the next one, whatever its cutoff,
 so no row is merged twice.
@@ -95,7 +94,7 @@ class IndexRefresher:
     def _context_hours(self, starts: DataFrame) -> DataFrame:
         """Stored hours of the touched stations from far enough back to score their new hours.
 
-        Reads day partitions from a lookback before the earliest new hour and
+        Reads stored days from a lookback before the earliest new hour and
         widens the lookback until every touched station has CONTEXT_ROWS
         stored hours before its first new hour, or the range reaches the
         station's first stored hour. Late rows therefore cost the days they
@@ -106,7 +105,7 @@ class IndexRefresher:
         touched = starts.join(self.first_hours.read(), "station")
         while True:
             since = (earliest - datetime.timedelta(days=lookback)).date()
-            stored = self.wide.read().where(F.col("day") >= F.lit(since))
+            stored = self.wide.read(since=since)
             hours = wide_from_partials(stored.join(starts.select("station"), "station", "left_semi"))
             before = hours.join(starts, "station").where(F.col("ts") < F.col("from_ts"))
             counts = before.groupBy("station").agg(F.count(F.lit(1)).alias("n"))
@@ -133,8 +132,7 @@ class IndexRefresher:
         # Days holding rescored hours: bounded by the calendar span.
         touched = [r["day"] for r in fresh.select("day").distinct().collect()]
         kept = (
-            self.index.read()
-            .where(F.col("day").isin(touched))
+            self.index.read(touched)
             .join(starts, "station", "left")
             .where(F.col("from_ts").isNull() | (F.col("ts") < F.col("from_ts")))
             .select("ts", "station", "aqi", "category", "day")

@@ -248,7 +248,7 @@ def streaming_hourly_index(
             return
         affected = days | _shift_days(days, 1)
         context = affected | _shift_days(affected, -1)
-        hours = wide_from_partials(wide.read().where(F.col("day").isin(list(context))))
+        hours = wide_from_partials(wide.read(context))
         subs = sub_indices(period_means(hours, frame="time"), gaps="truncate")
         fresh = index_from_sub_indices(subs, on_null=None).withColumn("day", F.to_date("ts"))
         index.replace(fresh.where(F.col("day").isin(list(affected))))

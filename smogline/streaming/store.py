@@ -1,17 +1,19 @@
-"""Day-partitioned tables that absorb batches of updates by merging.
+"""Tables of days that absorb batches of updates by merging.
 
-A batch touches a set of days. Merging reads only those day partitions
-(partition pruning), combines them with the batch using an associative,
-idempotent merge, stages the result, and replaces just those partitions with
-dynamic partition overwrite. Replaying a batch after a failure therefore
-gives the same table, and untouched days are never rewritten.
+A batch touches a set of days. Merging combines the stored rows of these days
+with the batch by an associative, idempotent merge, stages the result, and
+replaces the month partitions that hold the days with dynamic partition
+overwrite. Replaying a batch after a failure therefore gives the same table, and
+other months are neither read nor written.
 """
 
 from __future__ import annotations
 
+import calendar
+import datetime
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,18 +26,39 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def _month(day: datetime.date) -> datetime.date:
+    return day.replace(day=1)
+
+
+def _days(month: datetime.date) -> list[datetime.date]:
+    """All days of the month that begins on this day."""
+    return [month.replace(day=d) for d in range(1, calendar.monthrange(month.year, month.month)[1] + 1)]
+
+
 class DayTable:
-    """A Parquet table partitioned by ``day`` (a date), updated by merging batches."""
+    """A Parquet table with a ``day`` column (a date), updated by merging batches.
+
+    It is partitioned by month: a partition for each day would make years of
+    readings thousands of small files, which take longer to list and open than to read.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.columns = [f.split()[0] for f in schema.split(",")]
 
-    def read(self) -> DataFrame:
+    def read(self, days: Iterable[datetime.date] | None = None, since: datetime.date | None = None) -> DataFrame:
+        """The stored rows: all, those of some days, or those from a day on."""
         if not _exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        rows = self.spark.read.schema(f"{self.schema}, month date").parquet(self.path)
+        if days is not None:
+            days = list(days)
+            rows = rows.where(F.col("month").isin({_month(d) for d in days}) & F.col("day").isin(days))
+        if since is not None:
+            rows = rows.where((F.col("month") >= F.lit(_month(since))) & (F.col("day") >= F.lit(since)))
+        return rows.select(*self.columns)
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list:
         """Merge a batch (with a ``day`` column) into the table; return the days touched.
@@ -45,42 +68,45 @@ class DayTable:
         batch alone as it is. So a batch of days that aren't stored yet, as in
         a first load, goes into the table without being read and combined again.
         """
-        batch = batch.select(*[f.split()[0] for f in self.schema.split(",")])
-        staged_batch = posixpath.join(self.path + "_staging", uuid.uuid4().hex)
-        batch.write.mode("overwrite").parquet(staged_batch)
-        batch = self.spark.read.parquet(staged_batch)
+        staged = self._stage(batch)
+        batch = self.spark.read.parquet(staged)
         # Days present in this batch: bounded by the calendar span, not the rows.
         days = [r["day"] for r in batch.select("day").distinct().collect()]
-        if not days:
-            return []
-        stored = self.read().where(F.col("day").isin(days))
-        if stored.isEmpty():
-            self._overwrite_days(staged_batch)
-            return days
-        merged = combine(stored.unionByName(batch))
-        staged = posixpath.join(self.path + "_staging", uuid.uuid4().hex)
-        merged.write.mode("overwrite").parquet(staged)
-        self._overwrite_days(staged)
+        if days:
+            stored = self.read(days)
+            self._put(staged if stored.isEmpty() else self._stage(combine(stored.unionByName(batch))), days)
         return days
 
-    def _overwrite_days(self, staged: str) -> None:
-        # Dynamic overwrite for this write only: replace the days present in
-        # the staged rows and leave every other day partition as it is.
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the days present in ``rows`` with ``rows``."""
+        staged = self._stage(rows)
+        self._put(staged, [r["day"] for r in self.spark.read.parquet(staged).select("day").distinct().collect()])
+
+    def _stage(self, rows: DataFrame) -> str:
+        staged = posixpath.join(self.path + "_staging", uuid.uuid4().hex)
+        rows.select(*self.columns).write.mode("overwrite").parquet(staged)
+        return staged
+
+    def _put(self, staged: str, days: list[datetime.date]) -> None:
+        """Let the staged rows take the place of these days, beside the other days of their months."""
+        rows = self.spark.read.parquet(staged)
+        months = {_month(d) for d in days}
+        touched = set(days)
+        others = self.read(d for m in months for d in _days(m) if d not in touched) if _exists(self.spark, self.path) else None
+        if others is not None and not others.isEmpty():
+            # Staged too, as partitions can't be read while they are replaced.
+            rows = rows.unionByName(self.spark.read.parquet(self._stage(others)))
+        # Dynamic overwrite for this write only: replace the months present in
+        # these rows and leave every other partition as it is.
         (
-            self.spark.read.parquet(staged)
-            .hint("rebalance", F.col("day"))
+            rows.withColumn("month", F.trunc("day", "month"))
+            .hint("rebalance", F.col("month"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
+            .partitionBy("month")
             .parquet(self.path)
         )
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the day partitions present in ``rows`` with ``rows``."""
-        staged = posixpath.join(self.path + "_staging", uuid.uuid4().hex)
-        rows.select(*[f.split()[0] for f in self.schema.split(",")]).write.mode("overwrite").parquet(staged)
-        self._overwrite_days(staged)
-
 
 class SnapshotTable:
     """A small table kept as numbered versions; readers take the newest complete one.

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+import os
 import posixpath
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -125,3 +126,19 @@ def test_day_table_combines_only_with_stored_days(spark, scratch_dir):
     assert sorted(table.merge(batch(("a", 3, first), ("b", 4, first), ("a", 1, second)), largest)) == [first, second]
     assert combined == [6]
     assert sorted(map(tuple, table.read().collect())) == [("a", 2, second), ("a", 3, first), ("b", 5, first)]
+
+
+def test_a_year_of_days_takes_a_partition_for_each_month(spark, scratch_dir):
+    path = posixpath.join(scratch_dir, "days")
+    table = DayTable(spark, path, "station string, n long, day date")
+    days = [datetime(2024, 1, 1).date() + timedelta(days=i) for i in range(366)]
+    rows = lambda n, days: spark.createDataFrame([("a", n, day) for day in days], table.schema)
+    table.merge(rows(1, days), lambda d: d)
+    assert len([name for name in os.listdir(path) if "=" in name]) == 12
+    # Days that are replaced or merged leave the others of their months as they are.
+    table.replace(rows(2, days[40:42]))
+    assert table.merge(rows(5, days[50:51]), lambda d: d.groupBy("station", "day").agg(F.sum("n").alias("n"))) == days[50:51]
+    wanted = {day: 1 for day in days} | {day: 2 for day in days[40:42]} | {days[50]: 6}
+    assert {r.day: r.n for r in table.read().collect()} == wanted and table.read().count() == 366
+    assert {r.day for r in table.read(days[30:33]).collect()} == set(days[30:33])
+    assert {r.day for r in table.read(since=days[300]).collect()} == set(days[300:])
